@@ -64,7 +64,12 @@ def envelope_status(messages: DataFrame) -> DataFrame:
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Messages the audit cannot use, with the reason; usable ones are absent."""
-    p = parse_messages(messages).filter(~F.col("usable"))
+    return quarantine_rows(parse_messages(messages))
+
+
+def quarantine_rows(parsed: DataFrame) -> DataFrame:
+    """The unusable rows of already parsed messages: msg_id, reason, value, arrival_time."""
+    p = parsed.filter(~F.col("usable"))
     reason = F.when(~F.col("ok"), F.lit(REASON_UNPARSEABLE)).otherwise(F.lit(REASON_MISSING_CLAIM_ID))
     return p.select("msg_id", reason.alias("reason"), "value", "arrival_time")
 
