@@ -19,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsieve.functions import as_money
 from claimsieve.operators.patients import patient_profile
-from claimsieve.operators.primary import claim_amount_totals, discharge_day_pair_counts
 from claimsieve.operators.readmission import (
     latest_discharge_by_hospital,
     latest_discharge_two_hospitals,
@@ -28,6 +28,8 @@ from claimsieve.operators.readmission import (
 )
 from claimsieve.operators.typing import typed_headers
 from claimsieve.policy import AS_WRITTEN, ERROR, SUCCESS, AuditPolicy
+from claimsieve.schemas import MONEY
+from claimsieve.sources.messages import line_rows
 
 
 def header_copy_facts(parsed: DataFrame, history: DataFrame, settlements: DataFrame,
@@ -62,6 +64,7 @@ def header_copy_facts(parsed: DataFrame, history: DataFrame, settlements: DataFr
         "claim_id",
         "patient_id",
         "hospital_id",
+        "discharge_text",
         (~stay_ok).alias("stay_fail"),
         ((F.col("stays") > 0) & (F.col("settlements") > 0)).alias("covered"),
         "paid_total",
@@ -73,6 +76,21 @@ def header_copy_facts(parsed: DataFrame, history: DataFrame, settlements: DataFr
     ).withColumn("covered", F.coalesce(F.col("covered"), F.lit(False)))
 
 
+def discharge_line_groups(parsed: DataFrame, policy: AuditPolicy = AS_WRITTEN) -> DataFrame:
+    """Lines of usable messages reduced to one row per (claim id, line date text).
+
+    Columns: claim_id, discharge_text (the line date text), counted (lines of
+    the counted class), amount (sum of readable amounts), lines. One pass over
+    the lines serves both the discharge-day pair count and the claim totals.
+    """
+    lines = line_rows(parsed, ["d505_01", "e505_02", "d505_13", "e505_06"], usable_only=True)
+    return lines.groupBy(F.col("d505_01").alias("claim_id"), F.col("d505_13").alias("discharge_text")).agg(
+        F.count(F.when(F.col("e505_02") == F.lit(policy.counted_item_class), True)).alias("counted"),
+        F.sum(as_money("e505_06")).alias("amount"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+
+
 def written_claim_facts(parsed: DataFrame, history: DataFrame, settlements: DataFrame,
                         policy: AuditPolicy = AS_WRITTEN) -> DataFrame:
     """One row per claim id with every rule outcome and the verdict, as written.
@@ -81,12 +99,30 @@ def written_claim_facts(parsed: DataFrame, history: DataFrame, settlements: Data
     survives, stay_fail, same_hospital, same_min_gap, cross_hospital,
     cross_min_gap, over_cap, flagged_settlement, covered, has_line,
     claim_total, flagged, verdict.
+
+    The pair count of a claim is the sum, over its header copies that pass the
+    stay test, of its counted lines dated on that copy's discharge text; each
+    copy looks that number up in its claim's line summary, so no pairs are
+    formed. The summary join and the final grouping share the claim key.
     """
     facts = header_copy_facts(parsed, history, settlements, policy)
+    groups = discharge_line_groups(parsed, policy)
+    # Per claim: counted lines by date text (a claim's distinct line dates),
+    # the amount total and the line count, from one pass over the lines.
+    dated = F.when(F.col("discharge_text").isNotNull(), F.struct("discharge_text", "counted"))
+    per_claim_lines = groups.groupBy("claim_id").agg(
+        F.map_from_entries(F.collect_list(dated)).alias("_counted_by_date"),
+        F.sum("amount").cast(MONEY).alias("total"),
+        F.sum("lines").alias("lines"),
+    )
+    with_lines = facts.join(per_claim_lines, "claim_id", "left")
+    counted = F.when(F.col("discharge_text").isNotNull(),
+                     F.try_element_at(F.col("_counted_by_date"), F.col("discharge_text")))
     cov = F.col("covered")
-    per_claim = facts.groupBy("claim_id").agg(
+    x = with_lines.groupBy("claim_id").agg(
         F.max_by("hospital_id", F.struct("arrival_time", "msg_id")).alias("hospital_id"),
         F.count(F.lit(1)).alias("copies"),
+        F.sum(F.when(~F.col("stay_fail"), F.coalesce(counted, F.lit(0))).otherwise(F.lit(0))).alias("_pairs"),
         F.bool_or("stay_fail").alias("stay_fail"),
         F.bool_or("same_hospital").alias("same_hospital"),
         F.min(F.when(F.col("same_hospital"), F.col("same_gap"))).alias("same_min_gap"),
@@ -97,13 +133,12 @@ def written_claim_facts(parsed: DataFrame, history: DataFrame, settlements: Data
         F.max("paid_total").alias("_max_paid"),
         F.max(F.when(cov, F.col("paid_total"))).alias("_max_covered_paid"),
         F.bool_or(cov & (F.col("same_hospital") | F.col("cross_hospital") | F.col("flagged_settlement"))).alias("_core"),
+        F.max("total").alias("total"),
+        F.max("lines").alias("lines"),
     )
-    pairs = discharge_day_pair_counts(parsed, policy)
-    totals = claim_amount_totals(parsed, usable_only=True)
-    x = per_claim.join(pairs, "claim_id", "left").join(totals, "claim_id", "left")
 
     cap = F.lit(policy.reimbursement_cap)
-    pair_count = F.coalesce(F.col("cnt"), F.lit(0))
+    pair_count = F.col("_pairs").cast("long")
     survives = (pair_count >= policy.min_discharge_day_lines) & (pair_count <= policy.max_discharge_day_lines)
     has_line = F.coalesce(F.col("lines") > 0, F.lit(False))
     over_cap = F.coalesce(F.col("_max_paid") + F.col("total") > cap, F.lit(False))

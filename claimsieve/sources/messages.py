@@ -35,13 +35,20 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ``d505BeanList`` array (empty when the list is absent or null); both are
     NULL for rows that do not parse. All input columns are kept.
     """
-    env = parse_envelope(F.col("value"))
-    parsed = messages.withColumn("_env", env)
-    ok = is_single_json_value(F.col("value")) & F.col("_env.d504Bean").isNotNull()
+    # The parse sits under a one-element generator, so later filters on its
+    # fields are not pushed below it by substituting the parse expression:
+    # each message text is parsed exactly once.
+    once = F.struct(
+        parse_envelope(F.col("value")).alias("env"),
+        is_single_json_value(F.col("value")).alias("single"),
+    )
+    parsed = messages.select("*", F.explode(F.array(once)).alias("_once"))
+    parsed = parsed.withColumn("_env", F.col("_once.env"))
+    ok = F.col("_once.single") & F.col("_env.d504Bean").isNotNull()
     parsed = parsed.withColumn("ok", F.coalesce(ok, F.lit(False)))
     header = F.when(F.col("ok"), F.col("_env.d504Bean"))
     lines = F.when(F.col("ok"), F.coalesce(F.col("_env.d505BeanList"), F.array()))
-    parsed = parsed.withColumn("header", header).withColumn("lines", lines).drop("_env")
+    parsed = parsed.withColumn("header", header).withColumn("lines", lines).drop("_env", "_once")
     parsed = parsed.withColumn("claim_id", F.col("header.d504_01"))
     return parsed.withColumn("usable", F.col("ok") & ~is_blank(F.col("claim_id")))
 
