@@ -94,30 +94,37 @@ def candidate_discharges(claims: DataFrame, lo: int, hi: int) -> DataFrame:
     return c.withColumn("discharge_date", F.date_sub(F.col("admit_date"), F.col("gap_days")))
 
 
-def windowed_readmission_flags(claims: DataFrame, history: DataFrame, keys: list[str], lo: int, hi: int,
-                               exemption_ok_codes: tuple[str, ...]) -> DataFrame:
-    """Per claim unit: same_hospital and cross_hospital within a gap of lo..hi days.
+def with_windowed_readmission(claims: DataFrame, history: DataFrame, keys: list[str], lo: int, hi: int,
+                              exemption_ok_codes: tuple[str, ...]) -> DataFrame:
+    """``claims`` plus same_hospital and cross_hospital for a gap of lo..hi days.
 
     ``claims`` holds one row per unit (``keys``) with claim_id, patient_id,
     hospital_id, diagnosis_code, exemption_code and admit_date. A stay under
-    the claim's own id never counts.
+    the claim's own id never counts. Each unit row is repeated for its
+    candidate discharge dates, left-joined to the stay index and grouped back
+    by the unit, so the unit's other columns travel along instead of being
+    joined back afterwards.
     """
-    cand = candidate_discharges(
-        claims.select(*keys, F.col("claim_id").alias("_cid"), "patient_id", F.col("hospital_id").alias("_hosp"),
-                      F.col("diagnosis_code").alias("_diag"), F.col("exemption_code").alias("_exempt"), "admit_date"),
-        lo, hi,
+    carried = [c for c in claims.columns if c not in keys]
+    cand = claims.withColumn("_gap", F.explode(F.sequence(F.lit(lo), F.lit(hi))))
+    cand = cand.withColumn("_discharge", F.date_sub(F.col("admit_date"), F.col("_gap")))
+    idx = stay_index(history).select(
+        F.col("patient_id").alias("_s_patient"), F.col("discharge_date").alias("_s_discharge"),
+        F.col("hospital_id").alias("_s_hospital"), F.col("diagnosis_code").alias("_s_diagnosis"),
+        "min_claim", "max_claim",
     )
-    idx = stay_index(history)
-    joined = cand.join(idx, ["patient_id", "discharge_date"])
-    other_claim = ~((F.col("min_claim") == F.col("_cid")) & (F.col("max_claim") == F.col("_cid")))
-    same = other_claim & (F.col("hospital_id") == F.col("_hosp"))
+    joined = cand.join(
+        idx, (cand["patient_id"] == idx["_s_patient"]) & (cand["_discharge"] == idx["_s_discharge"]), "left")
+    other_claim = ~((F.col("min_claim") == F.col("claim_id")) & (F.col("max_claim") == F.col("claim_id")))
+    same = other_claim & (F.col("_s_hospital") == F.col("hospital_id"))
     cross = (
         other_claim
-        & F.col("_exempt").isin(*exemption_ok_codes)
-        & (F.col("diagnosis_code") == F.col("_diag"))
-        & (F.col("hospital_id") != F.col("_hosp"))
+        & F.col("exemption_code").isin(*exemption_ok_codes)
+        & (F.col("_s_diagnosis") == F.col("diagnosis_code"))
+        & (F.col("_s_hospital") != F.col("hospital_id"))
     )
     return joined.groupBy(*keys).agg(
+        *[F.first(c).alias(c) for c in carried],
         F.bool_or(F.coalesce(same, F.lit(False))).alias("same_hospital"),
         F.bool_or(F.coalesce(cross, F.lit(False))).alias("cross_hospital"),
     )

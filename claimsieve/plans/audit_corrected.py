@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions import as_double, as_money, leading_date
 from claimsieve.operators.patients import patient_profile
-from claimsieve.operators.readmission import windowed_readmission_flags
+from claimsieve.operators.readmission import with_windowed_readmission
 from claimsieve.policy import CORRECTED, ERROR, SUCCESS, AuditPolicy
 from claimsieve.schemas import MONEY
 from claimsieve.sources.messages import latest_envelopes, parse_messages
@@ -72,10 +72,10 @@ def audit_envelopes(envelopes: DataFrame, history: DataFrame, settlements: DataF
     keys = keys or ["claim_id"]
     facts = envelope_facts(envelopes, keys, policy)
     lo = policy.min_gap_days if policy.min_gap_days is not None else 0
-    readm = windowed_readmission_flags(facts, history, keys, lo, policy.readmission_days, policy.exemption_ok_codes)
+    readm = with_windowed_readmission(facts, history, keys, lo, policy.readmission_days, policy.exemption_ok_codes)
     profile = patient_profile(history, settlements)
 
-    x = facts.join(readm, keys, "left").join(profile, "patient_id", "left")
+    x = readm.join(profile, "patient_id", "left")
     paid = F.coalesce(F.col("paid_total"), F.lit(0).cast(MONEY)).cast(MONEY)
     lines_ok = F.col("discharge_day_lines") <= F.lit(policy.max_discharge_day_lines)
     same = F.coalesce(F.col("same_hospital"), F.lit(False))
