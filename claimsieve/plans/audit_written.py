@@ -98,7 +98,8 @@ def written_claim_facts(parsed: DataFrame, history: DataFrame, settlements: Data
     Columns: claim_id, hospital_id (of the latest copy), copies, pair_count,
     survives, stay_fail, same_hospital, same_min_gap, cross_hospital,
     cross_min_gap, over_cap, flagged_settlement, covered, has_line,
-    claim_total, flagged, verdict.
+    claim_total, max_paid_total (largest paid total among the copies'
+    patients), flagged, verdict.
 
     The pair count of a claim is the sum, over its header copies that pass the
     stay test, of its counted lines dated on that copy's discharge text; each
@@ -160,6 +161,7 @@ def written_claim_facts(parsed: DataFrame, history: DataFrame, settlements: Data
         "covered",
         has_line.alias("has_line"),
         F.col("total").alias("claim_total"),
+        F.col("_max_paid").alias("max_paid_total"),
         flagged.alias("flagged"),
         F.when(survives & ~flagged, F.lit(SUCCESS)).otherwise(F.lit(ERROR)).alias("verdict"),
     )

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.operators.patients import patient_paid_totals, patients_with_history
-from claimsieve.operators.primary import claim_amount_totals, primary_survivors
+from claimsieve.operators.primary import claim_amount_totals
 from claimsieve.operators.readmission import readmission_pairs as _readmission_pairs
 from claimsieve.operators.typing import typed_headers
-from claimsieve.plans.audit_written import header_copy_facts
+from claimsieve.plans.audit_written import header_copy_facts, written_claim_facts
 from claimsieve.policy import AS_WRITTEN, CORRECTED, AuditPolicy
 from claimsieve.sources.messages import latest_envelopes, line_rows, parse_messages
 
@@ -85,29 +85,21 @@ def flagged_settlement(messages: DataFrame, settlements: DataFrame) -> DataFrame
     return x.groupBy("claim_id").agg(F.max("flagged_rows").alias("flagged_rows"))
 
 
-def secondary_flagged_claims(messages: DataFrame, history: DataFrame, settlements: DataFrame) -> DataFrame:
-    """Surviving, covered claims removed by the as-written secondary audit, with each rule's outcome."""
+def secondary_flagged_claims(messages: DataFrame, history: DataFrame, settlements: DataFrame,
+                             policy: AuditPolicy = AS_WRITTEN) -> DataFrame:
+    """Surviving, covered claims removed by the as-written secondary audit, with each rule's outcome.
+
+    A claim qualifies when it passes the primary audit, can be judged at all
+    (it has a line and a copy's patient has both a stay and a settlement) and
+    meets at least one rule on some copy. The cap test uses the claim's total
+    over the lines of every parsed message, as the claim-total report does.
+    """
     parsed = parse_messages(messages)
-    survivors = primary_survivors(parsed).select("claim_id").distinct()
-    covered = history_coverage(messages, history, settlements).select("claim_id").distinct()
-    same = same_hospital_readmission(messages, history, settlements).select("claim_id", F.lit(True).alias("s"))
-    cross = cross_hospital_readmission(messages, history, settlements).select("claim_id", F.lit(True).alias("c"))
-    cap = cumulative_cap(messages, settlements).select("claim_id").distinct().select("claim_id", F.lit(True).alias("o"))
-    flag = flagged_settlement(messages, settlements).select("claim_id", F.lit(True).alias("f"))
-    x = (
-        survivors.join(covered, "claim_id", "left_semi")
-        .join(same, "claim_id", "left")
-        .join(cross, "claim_id", "left")
-        .join(cap, "claim_id", "left")
-        .join(flag, "claim_id", "left")
-    )
-    out = x.select(
-        "claim_id",
-        F.coalesce("s", F.lit(False)).alias("same_hospital"),
-        F.coalesce("c", F.lit(False)).alias("cross_hospital"),
-        F.coalesce("o", F.lit(False)).alias("over_cap"),
-        F.coalesce("f", F.lit(False)).alias("flagged_settlement"),
-    )
+    facts = written_claim_facts(parsed, history, settlements, policy)
+    all_lines = claim_amount_totals(parsed, usable_only=False).select("claim_id", F.col("total").alias("_all_total"))
+    x = facts.filter(F.col("survives") & F.col("has_line") & F.col("covered")).join(all_lines, "claim_id", "left")
+    over_cap = F.coalesce(F.col("max_paid_total") + F.col("_all_total") > F.lit(policy.reimbursement_cap), F.lit(False))
+    out = x.select("claim_id", "same_hospital", "cross_hospital", over_cap.alias("over_cap"), "flagged_settlement")
     return out.filter(F.col("same_hospital") | F.col("cross_hospital") | F.col("over_cap") | F.col("flagged_settlement"))
 
 
