@@ -1,11 +1,12 @@
 """Column functions for SQL text dumps: split a ``values (...)`` tuple and clean its literals.
 
 A tuple holds single-quoted strings (an apostrophe doubled inside), bare
-numbers, ``null`` and ``to_date('v', 'f')`` calls. Splitting is a regular
-expression evaluated by the JVM: a comma separates values only when it lies
-outside quotes (an even number of quotes follows it) and outside a call's
-parentheses (no ``)`` follows before a ``(``, skipping quoted text).
-Possessive quantifiers keep each test linear in the rest of the line.
+numbers, ``null`` and ``to_date('v', 'f')`` calls. Splitting is one regular
+expression evaluated by the JVM in a single left-to-right pass: with a comma
+put in front of the tuple, every value is a comma followed by a run of
+quoted strings, parenthesised calls (quotes inside respected) and other
+characters, so commas inside quotes or a call's parentheses never split.
+Possessive quantifiers keep the pass linear in the line length.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 # Text between the first '(' and the last ')' of a values line.
 TUPLE_PATTERN = r"^[^(]*\((.*)\)[^)]*$"
 
-# A comma outside single-quoted strings and outside parentheses.
-SEPARATOR_PATTERN = r",(?=(?:[^']*+'[^']*+')*+[^']*+$)(?!(?:[^()']++|'(?:[^']|'')*+')*+\))"
+# One value: a separator comma, then quoted strings, parenthesised calls and
+# plain characters up to the next separator. A stray quote or parenthesis is
+# taken as a plain character.
+VALUE_PATTERN = r",\s*((?:'(?:[^']|'')*+'|\((?:'(?:[^']|'')*+'|[^()'])*+\)|[^,'()]|['()])*+)"
 
 TO_DATE_PATTERN = r"^(?i)to_date\s*\(\s*'((?:[^']|'')*)'"
 QUOTED_PATTERN = r"^'((?:[^']|'')*)'$"
@@ -33,7 +36,8 @@ def tuple_text(line: Column) -> Column:
 
 def split_tuple(line: Column) -> Column:
     """The raw value texts of a values line, trimmed, quotes still present."""
-    return F.transform(F.split(tuple_text(line), SEPARATOR_PATTERN, -1), _trim)
+    prefixed = F.concat(F.lit(","), tuple_text(line))
+    return F.transform(F.regexp_extract_all(prefixed, F.lit(VALUE_PATTERN), 1), _trim)
 
 
 def unquote(c: Column) -> Column:

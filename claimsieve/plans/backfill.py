@@ -12,14 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsieve.functions import is_blank
 from claimsieve.plans.audit_corrected import audit_envelopes
 from claimsieve.schemas import HEADER_FIELDS, LINE_FIELDS
 from claimsieve.session import new_work_dir
 from claimsieve.sinks.tables import write_parquet, write_rejects
 from claimsieve.sources.dumps import HEADER_SOURCE, LINE_SOURCE, named_records, rejected_tuples
-from claimsieve.sources.messages import latest_envelopes, parse_messages
-
-DUMP_ORDER = ("dump_file", "line_no")
+from claimsieve.sources.messages import parse_messages
 
 
 def lines_by_claim(line_dump: DataFrame) -> DataFrame:
@@ -50,6 +49,15 @@ def claim_envelopes(header_dump: DataFrame, line_dump: DataFrame) -> DataFrame:
                     F.col("lines").alias("line_count"))
 
 
+def envelope_structs(header_dump: DataFrame, line_dump: DataFrame) -> DataFrame:
+    """One row per kept header tuple: dump_file, line_no, claim_id, header (struct), lines (array or NULL)."""
+    headers = named_records(header_dump, HEADER_SOURCE)
+    lines = _nested_lines(line_dump)
+    x = headers.join(lines, headers["d504_01"] == lines["_claim"], "left")
+    header = F.struct(*[F.col(f) for f in HEADER_FIELDS])
+    return x.select("dump_file", "line_no", F.col("d504_01").alias("claim_id"), header.alias("header"), "lines")
+
+
 def envelope_messages(header_dump: DataFrame, line_dump: DataFrame) -> DataFrame:
     """One row per kept header tuple: dump_file, line_no, claim_id, hospital_id, line_count, key, value.
 
@@ -57,18 +65,15 @@ def envelope_messages(header_dump: DataFrame, line_dump: DataFrame) -> DataFrame
     with all line fields, nulls omitted and the list left out when there are
     no lines.
     """
-    headers = named_records(header_dump, HEADER_SOURCE)
-    lines = _nested_lines(line_dump)
-    x = headers.join(lines, headers["d504_01"] == lines["_claim"], "left")
-    header = F.struct(*[F.col(f) for f in HEADER_FIELDS])
-    envelope = F.struct(header.alias("d504Bean"), F.col("lines").alias("d505BeanList"))
-    return x.select(
+    env = envelope_structs(header_dump, line_dump)
+    envelope = F.struct(F.col("header").alias("d504Bean"), F.col("lines").alias("d505BeanList"))
+    return env.select(
         "dump_file",
         "line_no",
-        F.col("d504_01").alias("claim_id"),
-        F.col("d504_14").alias("hospital_id"),
+        "claim_id",
+        F.col("header.d504_14").alias("hospital_id"),
         F.coalesce(F.size("lines"), F.lit(0)).cast("int").alias("line_count"),
-        F.col("d504_01").alias("key"),
+        F.col("claim_id").alias("key"),
         F.to_json(envelope).alias("value"),
     )
 
@@ -101,8 +106,14 @@ def dump_backfill(spark: SparkSession, header_dump: DataFrame, line_dump: DataFr
 
 def dump_backfill_audit(header_dump: DataFrame, line_dump: DataFrame, history: DataFrame,
                         settlements: DataFrame) -> DataFrame:
-    """Corrected audit of the backfilled envelopes, one per claim id (the last header in the dumps)."""
-    msgs = envelope_messages(header_dump, line_dump).select("dump_file", "line_no", "value")
-    env = latest_envelopes(parse_messages(msgs), order=DUMP_ORDER)
-    audited = audit_envelopes(env, history, settlements, ["claim_id"])
+    """Corrected audit of the backfilled envelopes, one per claim id (the last header in the dumps).
+
+    The envelopes are audited as the nested records they serialise to, which
+    parse back to the same fields, so no JSON round trip is needed here.
+    """
+    env = envelope_structs(header_dump, line_dump).filter(~is_blank(F.col("claim_id")))
+    pick = F.max(F.struct("dump_file", "line_no", "header", F.coalesce("lines", F.array()).alias("lines")))
+    latest = env.groupBy("claim_id").agg(pick.alias("_pick")).select(
+        "claim_id", F.col("_pick.header").alias("header"), F.col("_pick.lines").alias("lines"))
+    audited = audit_envelopes(latest, history, settlements, ["claim_id"])
     return audited.select("claim_id", "hospital_id", "verdict")

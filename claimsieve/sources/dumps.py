@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.dumps import clean_literals, split_tuple
 from claimsieve.schemas import HEADER_FIELDS, LINE_FIELDS
+from claimsieve.sources.tables import spread_small_scan
 
 HEADER_SOURCE = "header"
 LINE_SOURCE = "line"
@@ -23,7 +24,7 @@ LAYOUT = {HEADER_SOURCE: HEADER_FIELDS, LINE_SOURCE: LINE_FIELDS}
 
 def value_tuples(dump: DataFrame, source: str) -> DataFrame:
     """One row per values line: source, dump_file, line_no, fields (raw texts), arity."""
-    rows = dump.filter(F.col("line").startswith("values"))
+    rows = spread_small_scan(dump.filter(F.col("line").startswith("values")))
     fields = split_tuple(F.col("line"))
     return rows.select(
         F.lit(source).alias("source"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions import is_blank, is_single_json_value
 from claimsieve.schemas import CORRUPT_COLUMN, ENVELOPE_SCHEMA
+from claimsieve.sources.tables import spread_small_scan
 
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
 
@@ -28,21 +29,6 @@ def parse_envelope(value: Column) -> Column:
     return F.from_json(value, ENVELOPE_SCHEMA, _PARSE_OPTIONS)
 
 
-def spread_for_parsing(messages: DataFrame) -> DataFrame:
-    """Spread a batch over all cores when its scan yields fewer splits than cores.
-
-    Parsing JSON dominates the cost of every job. A large landed topic comes
-    in many splits and is left alone; a small file of one row group would
-    otherwise be parsed by a single task.
-    """
-    if messages.isStreaming:
-        return messages
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() < cores:
-        return messages.repartition(cores)
-    return messages
-
-
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``ok``, ``usable``, ``claim_id``, ``header`` and ``lines`` to each message row.
 
@@ -50,7 +36,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ``d505BeanList`` array (empty when the list is absent or null); both are
     NULL for rows that do not parse. All input columns are kept.
     """
-    messages = spread_for_parsing(messages)
+    messages = spread_small_scan(messages)
     # The parse sits under a one-element generator, so later filters on its
     # fields are not pushed below it by substituting the parse expression:
     # each message text is parsed exactly once.
