@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text between the first '(' and the last ')' of a values line.
-TUPLE_PATTERN = r"^[^(]*\((.*)\)[^)]*$"
+TUPLE_PATTERN = r"(?s)^[^(]*\((.*)\)[^)]*$"
 
 # One value: a separator comma, then quoted strings, parenthesised calls and
 # plain characters up to the next separator. A stray quote or parenthesis is
