@@ -63,6 +63,27 @@ def latest_discharge_two_hospitals(history: DataFrame) -> DataFrame:
     )
 
 
+def latest_discharge_profile(history: DataFrame) -> DataFrame:
+    """One row per patient: the latest discharge per hospital and the two latest hospitals per diagnosis.
+
+    ``latest_by_hospital`` maps hospital id to its latest discharge;
+    ``top_by_diagnosis`` maps diagnosis code to (first_hospital,
+    first_discharge, second_hospital, second_discharge). Both maps are built
+    from rows already reduced to one per hospital or diagnosis, so their size
+    is bounded by the hospital and diagnosis domains, not by the patient's
+    number of stays. Keyed by patient alone, they let claims pick up every
+    readmission fact with a single join.
+    """
+    by_hospital = latest_discharge_by_hospital(history).filter(F.col("latest_discharge").isNotNull())
+    hosp = by_hospital.groupBy("patient_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("hospital_id", "latest_discharge"))).alias("latest_by_hospital"))
+    top = latest_discharge_two_hospitals(history)
+    entry = F.struct("diagnosis_code", F.struct("first_hospital", "first_discharge", "second_hospital",
+                                                "second_discharge"))
+    diag = top.groupBy("patient_id").agg(F.map_from_entries(F.collect_list(entry)).alias("top_by_diagnosis"))
+    return hosp.join(diag, "patient_id", "full")
+
+
 def other_hospital_gap(admit, hospital, first_h, first_d, second_h, second_d):
     """Smallest gap to a stay at a hospital other than ``hospital`` (NULL if none)."""
     return (

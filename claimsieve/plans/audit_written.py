@@ -7,11 +7,13 @@ of its header copies is *covered* (the claim has a line and the copy's
 patient has both a stay and a settlement) and meets one of the four
 secondary rules. Verdicts are per claim id.
 
-Plan: every rule is first reduced to an aggregate with one row per key
-(patient, patient and hospital, patient and diagnosis, claim). Header copies
-pick up the patient-keyed facts through joins that never fan out, are then
-grouped by claim id, and meet the claim-keyed aggregates on the same
-partitioning. No pairs of rows are formed and nothing is collected.
+Plan: every rule is first reduced to an aggregate with one row per key. The
+patient-side facts (paid total, flags, whether stays and settlements exist,
+the latest discharge per hospital and the two latest hospitals per diagnosis)
+form one profile per patient, so header copies pick them all up through a
+single join that never fans out. The copies are then grouped by claim id
+together with the claim's line summary. No pairs of rows are formed and
+nothing is collected.
 """
 
 from __future__ import annotations
@@ -21,11 +23,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions import as_money
 from claimsieve.operators.patients import patient_profile
-from claimsieve.operators.readmission import (
-    latest_discharge_by_hospital,
-    latest_discharge_two_hospitals,
-    other_hospital_gap,
-)
+from claimsieve.operators.readmission import latest_discharge_profile, other_hospital_gap
 from claimsieve.operators.typing import typed_headers
 from claimsieve.policy import AS_WRITTEN, ERROR, SUCCESS, AuditPolicy
 from claimsieve.schemas import MONEY
@@ -41,20 +39,19 @@ def header_copy_facts(parsed: DataFrame, history: DataFrame, settlements: DataFr
     cross_gap, flagged_settlement.
     """
     h = typed_headers(parsed)
-    profile = patient_profile(history, settlements)
-    same = latest_discharge_by_hospital(history)
-    cross = latest_discharge_two_hospitals(history)
-
+    profile = patient_profile(history, settlements).join(latest_discharge_profile(history), "patient_id", "full")
     x = h.join(profile, "patient_id", "left")
-    x = x.join(same, ["patient_id", "hospital_id"], "left")
-    x = x.join(cross, ["patient_id", "diagnosis_code"], "left")
 
+    latest = F.when(F.col("hospital_id").isNotNull(),
+                    F.try_element_at(F.col("latest_by_hospital"), F.col("hospital_id")))
+    top = F.when(F.col("diagnosis_code").isNotNull(),
+                 F.try_element_at(F.col("top_by_diagnosis"), F.col("diagnosis_code")))
     limit = F.lit(policy.readmission_days)
-    same_gap = F.datediff("admit_date", "latest_discharge")
+    same_gap = F.datediff("admit_date", latest)
     cross_gap = other_hospital_gap(
         F.col("admit_date"), F.col("hospital_id"),
-        F.col("first_hospital"), F.col("first_discharge"),
-        F.col("second_hospital"), F.col("second_discharge"),
+        top["first_hospital"], top["first_discharge"],
+        top["second_hospital"], top["second_discharge"],
     )
     exempt_ok = F.col("exemption_code").isin(*policy.exemption_ok_codes)
     stay_ok = F.coalesce(F.col("stay_days") <= F.lit(policy.max_stay_days), F.lit(False))
