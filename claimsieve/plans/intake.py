@@ -120,33 +120,38 @@ def numeric_coercion(messages: DataFrame, settlements: DataFrame) -> DataFrame:
     return g.select("field", "raw", as_double("raw").alias("value"), "occurrences")
 
 
-def _date_quality(df: DataFrame, source: str, field: str) -> DataFrame:
-    x = F.col(field)
-    return df.agg(
+def date_quality_report(messages: DataFrame, history: DataFrame, settlements: DataFrame) -> DataFrame:
+    """Per (source, field): total, missing, strict, lenient and invalid date values.
+
+    Every date value becomes one (source, field, text) row, with the message
+    header and line dates taken from a single parse, and one grouping counts
+    them all.
+    """
+    p = parse_messages(messages).filter(F.col("ok"))
+
+    def tagged(field: str, text) -> F.Column:
+        return F.struct(F.lit(field).alias("field"), text.alias("text"))
+
+    message_dates = F.concat(
+        F.array(tagged("d504_11", F.col("header.d504_11")), tagged("d504_12", F.col("header.d504_12"))),
+        F.transform("lines", lambda line: tagged("d505_13", line["d505_13"])),
+    )
+    from_messages = p.select(F.lit("messages").alias("source"), F.explode(message_dates).alias("_d"))
+    from_history = history.select(
+        F.lit("history").alias("source"),
+        F.explode(F.array(tagged("d504_11", F.col("d504_11")), tagged("d504_12", F.col("d504_12")))).alias("_d"))
+    from_settlements = settlements.select(F.lit("settlements").alias("source"),
+                                          tagged("d506_13", F.col("d506_13")).alias("_d"))
+    dates = from_messages.unionByName(from_history).unionByName(from_settlements).select(
+        "source", F.col("_d.field").alias("field"), F.col("_d.text").alias("text"))
+    x = F.col("text")
+    counts = dates.groupBy("source", "field").agg(
         F.count(F.lit(1)).alias("total"),
         F.count(F.when(is_blank(x), True)).alias("missing"),
         F.count(F.when(is_strict_date(x), True)).alias("strict"),
         F.count(F.when(leading_date(x).isNotNull(), True)).alias("lenient"),
-    ).select(F.lit(source).alias("source"), F.lit(field).alias("field"), "*")
-
-
-def date_quality_report(messages: DataFrame, history: DataFrame, settlements: DataFrame) -> DataFrame:
-    """Per (source, field): total, missing, strict, lenient and invalid date values."""
-    p = parse_messages(messages).filter(F.col("ok"))
-    headers = p.select(F.col("header.d504_11").alias("d504_11"), F.col("header.d504_12").alias("d504_12"))
-    lines = line_rows(p, ["d505_13"], usable_only=False)
-    parts = [
-        _date_quality(headers, "messages", "d504_11"),
-        _date_quality(headers, "messages", "d504_12"),
-        _date_quality(lines, "messages", "d505_13"),
-        _date_quality(history, "history", "d504_11"),
-        _date_quality(history, "history", "d504_12"),
-        _date_quality(settlements, "settlements", "d506_13"),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.withColumn("invalid", F.col("total") - F.col("missing") - F.col("lenient"))
+    )
+    return counts.withColumn("invalid", F.col("total") - F.col("missing") - F.col("lenient"))
 
 
 def admission_gap(messages: DataFrame, history: DataFrame) -> DataFrame:

@@ -38,14 +38,25 @@ def staged_records(staging: DataFrame) -> DataFrame:
 
 def json_lines_scan(staging: DataFrame) -> DataFrame:
     """Each staged line read with the declared header schema; unreadable lines kept as corrupt."""
+    return scanned_records(staging).select("file_path", "line_no", "d504_01", "d504_02", "d504_14", "corrupt")
+
+
+def scanned_records(staging: DataFrame) -> DataFrame:
+    """:func:`json_lines_scan` plus the verdict folder and file time of each line."""
     s = staged_records(staging)
     parsed = F.from_json(F.col("rec"), ARCHIVED_HEADER_SCHEMA,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    s = s.withColumn("_h", parsed).withColumn("_ok", is_json_object(F.col("rec")))
-    good = F.col("_ok")
+    # Under a one-element generator the parse runs once per line even when
+    # later filters test its fields.
+    once = F.struct(parsed.alias("h"), is_json_object(F.col("rec")).alias("ok"))
+    s = s.select("*", F.explode(F.array(once)).alias("_once"))
+    s = s.withColumn("_h", F.col("_once.h"))
+    good = F.col("_once.ok")
     return s.select(
         "file_path",
         "line_no",
+        "verdict",
+        "file_time",
         F.when(good, F.col("_h.d504_01")).alias("d504_01"),
         F.when(good, F.col("_h.d504_02")).alias("d504_02"),
         F.when(good, F.col("_h.d504_14")).alias("d504_14"),
