@@ -55,10 +55,6 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return parsed.withColumn("usable", F.col("ok") & ~is_blank(F.col("claim_id")))
 
 
-def usable_messages(messages: DataFrame) -> DataFrame:
-    return parse_messages(messages).filter(F.col("usable"))
-
-
 def envelope_status(messages: DataFrame) -> DataFrame:
     """One row per message row: msg_id, ok, claim_id, line_count, corrupt."""
     p = parse_messages(messages)
