@@ -20,7 +20,7 @@ from claimsieve.operators.patients import patient_profile
 from claimsieve.operators.readmission import with_windowed_readmission
 from claimsieve.policy import CORRECTED, ERROR, SUCCESS, AuditPolicy
 from claimsieve.schemas import MONEY
-from claimsieve.sources.messages import latest_envelopes, parse_messages
+from claimsieve.sources.messages import CLAIM_ID_ONLY, latest_envelopes, parse_messages
 
 
 def _discharge_day_count(lines: Column, discharge: Column, policy: AuditPolicy) -> Column:
@@ -105,7 +105,7 @@ def audit_envelopes(envelopes: DataFrame, history: DataFrame, settlements: DataF
 def corrected_claim_facts(messages: DataFrame, history: DataFrame, settlements: DataFrame,
                           policy: AuditPolicy = CORRECTED) -> DataFrame:
     """Corrected audit of the latest envelope of each claim id in ``messages``."""
-    envelopes = latest_envelopes(parse_messages(messages))
+    envelopes = latest_envelopes(parse_messages(messages, **CLAIM_ID_ONLY))
     return audit_envelopes(envelopes, history, settlements, ["claim_id"], policy)
 
 

@@ -27,13 +27,24 @@ from claimsieve.operators.readmission import latest_discharge_profile, other_hos
 from claimsieve.operators.typing import typed_headers
 from claimsieve.policy import AS_WRITTEN, ERROR, SUCCESS, AuditPolicy
 from claimsieve.schemas import MONEY
-from claimsieve.sources.messages import line_rows
+from claimsieve.sources.messages import line_rows, parse_messages
+
+
+AUDIT_HEADER_FIELDS = ["d504_01", "d504_02", "d504_11", "d504_12", "d504_13", "d504_14", "d504_20", "d504_21"]
+AUDIT_LINE_FIELDS = ["d505_01", "e505_02", "d505_13", "e505_06"]
+
+
+def parse_headers(messages: DataFrame) -> DataFrame:
+    """Messages parsed for the audited header fields only (lines skipped)."""
+    return parse_messages(messages, AUDIT_HEADER_FIELDS, [])
 
 
 def header_copy_facts(parsed: DataFrame, history: DataFrame, settlements: DataFrame,
                       policy: AuditPolicy = AS_WRITTEN) -> DataFrame:
     """One row per usable header copy with the patient-level rule outcomes.
 
+    ``parsed`` needs the audited header fields (see :func:`parse_headers`).
+
     Columns: msg_id, arrival_time, claim_id, patient_id, hospital_id,
     stay_fail, covered, paid_total, same_hospital, same_gap, cross_hospital,
     cross_gap, flagged_settlement.
@@ -80,7 +91,7 @@ def discharge_line_groups(parsed: DataFrame, policy: AuditPolicy = AS_WRITTEN) -
     the counted class), amount (sum of readable amounts), lines. One pass over
     the lines serves both the discharge-day pair count and the claim totals.
     """
-    lines = line_rows(parsed, ["d505_01", "e505_02", "d505_13", "e505_06"], usable_only=True)
+    lines = line_rows(parsed, AUDIT_LINE_FIELDS, usable_only=True)
     return lines.groupBy(F.col("d505_01").alias("claim_id"), F.col("d505_13").alias("discharge_text")).agg(
         F.count(F.when(F.col("e505_02") == F.lit(policy.counted_item_class), True)).alias("counted"),
         F.sum(as_money("e505_06")).alias("amount"),
@@ -88,7 +99,7 @@ def discharge_line_groups(parsed: DataFrame, policy: AuditPolicy = AS_WRITTEN) -
     )
 
 
-def written_claim_facts(parsed: DataFrame, history: DataFrame, settlements: DataFrame,
+def written_claim_facts(messages: DataFrame, history: DataFrame, settlements: DataFrame,
                         policy: AuditPolicy = AS_WRITTEN) -> DataFrame:
     """One row per claim id with every rule outcome and the verdict, as written.
 
@@ -103,8 +114,8 @@ def written_claim_facts(parsed: DataFrame, history: DataFrame, settlements: Data
     copy looks that number up in its claim's line summary, so no pairs are
     formed. The summary join and the final grouping share the claim key.
     """
-    facts = header_copy_facts(parsed, history, settlements, policy)
-    groups = discharge_line_groups(parsed, policy)
+    facts = header_copy_facts(parse_headers(messages), history, settlements, policy)
+    groups = discharge_line_groups(parse_messages(messages, ["d504_01"], AUDIT_LINE_FIELDS), policy)
     # Per claim: counted lines by date text (a claim's distinct line dates),
     # the amount total and the line count, from one pass over the lines.
     dated = F.when(F.col("discharge_text").isNotNull(), F.struct("discharge_text", "counted"))
@@ -164,7 +175,7 @@ def written_claim_facts(parsed: DataFrame, history: DataFrame, settlements: Data
     )
 
 
-def claim_audit(parsed: DataFrame, history: DataFrame, settlements: DataFrame,
+def claim_audit(messages: DataFrame, history: DataFrame, settlements: DataFrame,
                 policy: AuditPolicy = AS_WRITTEN) -> DataFrame:
     """claim_id, hospital_id, verdict: one verdict per claim id, as written."""
-    return written_claim_facts(parsed, history, settlements, policy).select("claim_id", "hospital_id", "verdict")
+    return written_claim_facts(messages, history, settlements, policy).select("claim_id", "hospital_id", "verdict")

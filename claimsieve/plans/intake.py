@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions import as_double, is_blank, is_strict_date, leading_date
 from claimsieve.operators.typing import typed_headers, typed_history
-from claimsieve.sources.messages import header_rows, latest_messages, line_rows, parse_messages
+from claimsieve.sources.messages import CLAIM_ID_ONLY, header_rows, latest_messages, line_rows, parse_messages
 
 HEADER_REPORT_FIELDS = ["d504_01", "d504_02", "d504_11", "d504_12", "d504_13", "d504_14", "d504_20", "d504_21"]
 LINE_REPORT_FIELDS = ["d505_01", "e505_01", "e505_02", "d505_13", "e505_06", "d505_03"]
@@ -27,7 +27,7 @@ def claim_lines(messages: DataFrame) -> DataFrame:
 
 def claim_latest_envelope(messages: DataFrame) -> DataFrame:
     """The current envelope per claim id: latest arrival, then highest msg_id, then greatest text."""
-    latest = latest_messages(parse_messages(messages))
+    latest = latest_messages(parse_messages(messages, **CLAIM_ID_ONLY))
     return latest.select("claim_id", "msg_id", "arrival_time", "value", "copies")
 
 
@@ -53,7 +53,7 @@ def value_fingerprint(value_col) -> F.Column:
 
 def duplicate_message_report(messages: DataFrame) -> DataFrame:
     """Claim ids delivered more than once: rows, distinct ids, distinct texts, first and last arrival."""
-    p = parse_messages(messages).filter(F.col("usable"))
+    p = parse_messages(messages, **CLAIM_ID_ONLY).filter(F.col("usable"))
     g = p.groupBy("claim_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("msg_id").alias("distinct_ids"),
@@ -70,7 +70,7 @@ def conflicting_resubmissions(messages: DataFrame) -> DataFrame:
     Rows are first reduced to one per (claim id, text digest), so the per-claim
     step sees one row per version however often each was sent.
     """
-    p = parse_messages(messages).filter(F.col("usable"))
+    p = parse_messages(messages, ["d504_13"], ["d505_01"]).filter(F.col("usable"))
     versions = p.groupBy("claim_id", value_fingerprint(F.col("value")).alias("_digest")).agg(
         F.first(F.col("header.d504_13"), ignorenulls=True).alias("stay_text"),
         F.max(F.size("lines")).alias("line_count"),
@@ -109,7 +109,7 @@ def arrival_lag_by_hospital(messages: DataFrame) -> DataFrame:
 
 def numeric_coercion(messages: DataFrame, settlements: DataFrame) -> DataFrame:
     """How each distinct raw text of the numeric fields reads as a number, with its count."""
-    p = parse_messages(messages).filter(F.col("ok"))
+    p = parse_messages(messages, ["d504_13"], ["e505_06"]).filter(F.col("ok"))
     stays = p.select(F.lit("d504_13").alias("field"), F.col("header.d504_13").alias("raw"))
     amounts = line_rows(p, ["e505_06"], usable_only=False).select(F.lit("e505_06").alias("field"),
                                                                    F.col("e505_06").alias("raw"))
@@ -127,7 +127,7 @@ def date_quality_report(messages: DataFrame, history: DataFrame, settlements: Da
     header and line dates taken from a single parse, and one grouping counts
     them all.
     """
-    p = parse_messages(messages).filter(F.col("ok"))
+    p = parse_messages(messages, ["d504_11", "d504_12"], ["d505_13"]).filter(F.col("ok"))
 
     def tagged(field: str, text) -> F.Column:
         return F.struct(F.lit(field).alias("field"), text.alias("text"))
@@ -176,7 +176,7 @@ def line_amount_quantiles_approx(messages: DataFrame, accuracy: int = 10000) ->
     map-side, so a hospital with a large share of the lines costs no more
     memory than a small one. The rank error is at most n / accuracy.
     """
-    p = parse_messages(messages).filter(F.col("usable"))
+    p = parse_messages(messages, ["d504_14"], ["e505_06"]).filter(F.col("usable"))
     # A line's hospital is its own message's header, so no join is needed.
     src = p.select(F.col("header.d504_14").alias("hospital_id"), F.explode("lines").alias("_line"))
     amounts = src.select("hospital_id", as_double(F.col("_line.e505_06")).alias("amount")).filter(

@@ -13,9 +13,9 @@ from claimsieve.operators.patients import patient_paid_totals, patients_with_his
 from claimsieve.operators.primary import claim_amount_totals
 from claimsieve.operators.readmission import readmission_pairs as _readmission_pairs
 from claimsieve.operators.typing import typed_headers
-from claimsieve.plans.audit_written import header_copy_facts, written_claim_facts
+from claimsieve.plans.audit_written import header_copy_facts, parse_headers, written_claim_facts
 from claimsieve.policy import AS_WRITTEN, CORRECTED, AuditPolicy
-from claimsieve.sources.messages import latest_envelopes, line_rows, parse_messages
+from claimsieve.sources.messages import CLAIM_ID_ONLY, latest_envelopes, line_rows, parse_messages
 
 
 def claim_amount_total(messages: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def history_coverage(messages: DataFrame, history: DataFrame, settlements: DataF
 
 
 def _written_readmission(messages: DataFrame, history: DataFrame, settlements: DataFrame, rule: str) -> DataFrame:
-    facts = header_copy_facts(parse_messages(messages), history, settlements, AS_WRITTEN)
+    facts = header_copy_facts(parse_headers(messages), history, settlements, AS_WRITTEN)
     gap = "same_gap" if rule == "same_hospital" else "cross_gap"
     hits = facts.filter(F.col(rule))
     return hits.groupBy("claim_id").agg(F.min(gap).cast("int").alias("min_gap_days"))
@@ -94,8 +94,8 @@ def secondary_flagged_claims(messages: DataFrame, history: DataFrame, settlement
     meets at least one rule on some copy. The cap test uses the claim's total
     over the lines of every parsed message, as the claim-total report does.
     """
-    parsed = parse_messages(messages)
-    facts = written_claim_facts(parsed, history, settlements, policy)
+    facts = written_claim_facts(messages, history, settlements, policy)
+    parsed = parse_messages(messages, ["d504_01"], ["d505_01", "e505_06"])
     all_lines = claim_amount_totals(parsed, usable_only=False).select("claim_id", F.col("total").alias("_all_total"))
     x = facts.filter(F.col("survives") & F.col("has_line") & F.col("covered")).join(all_lines, "claim_id", "left")
     over_cap = F.coalesce(F.col("max_paid_total") + F.col("_all_total") > F.lit(policy.reimbursement_cap), F.lit(False))
@@ -105,7 +105,7 @@ def secondary_flagged_claims(messages: DataFrame, history: DataFrame, settlement
 
 def readmission_pairs(messages: DataFrame, history: DataFrame, policy: AuditPolicy = CORRECTED) -> DataFrame:
     """Each corrected-policy readmission claim paired with each stay that makes it one."""
-    env = latest_envelopes(parse_messages(messages))
+    env = latest_envelopes(parse_messages(messages, **CLAIM_ID_ONLY))
     claims = typed_headers(env.withColumn("usable", F.lit(True)))
     lo = policy.min_gap_days if policy.min_gap_days is not None else 0
     return _readmission_pairs(claims, history, lo, policy.readmission_days, policy.exemption_ok_codes)

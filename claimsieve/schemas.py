@@ -44,11 +44,24 @@ def _text_struct(names: list[str]) -> T.StructType:
 HEADER_SCHEMA = _text_struct(sorted(HEADER_FIELDS))
 LINE_SCHEMA = _text_struct(sorted(LINE_FIELDS))
 
-ENVELOPE_SCHEMA = T.StructType([
-    T.StructField("d504Bean", HEADER_SCHEMA, True),
-    T.StructField("d505BeanList", T.ArrayType(LINE_SCHEMA, True), True),
-    T.StructField(CORRUPT_COLUMN, T.StringType(), True),
-])
+
+def envelope_schema(header_fields: list[str] | None = None, line_fields: list[str] | None = None) -> T.StructType:
+    """The envelope schema restricted to the named header and line fields.
+
+    ``None`` means every field; an empty line list leaves the line array out,
+    so the parser skips it without building any line. The claim id is always
+    read, since it decides whether a message is usable.
+    """
+    header = HEADER_SCHEMA if header_fields is None else _text_struct(sorted({"d504_01", *header_fields}))
+    fields = [T.StructField("d504Bean", header, True)]
+    if line_fields is None or line_fields:
+        line = LINE_SCHEMA if line_fields is None else _text_struct(sorted(set(line_fields)))
+        fields.append(T.StructField("d505BeanList", T.ArrayType(line, True), True))
+    fields.append(T.StructField(CORRUPT_COLUMN, T.StringType(), True))
+    return T.StructType(fields)
+
+
+ENVELOPE_SCHEMA = envelope_schema()
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("msg_id", T.LongType(), True),

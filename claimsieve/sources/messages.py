@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions import is_blank, is_single_json_value
-from claimsieve.schemas import CORRUPT_COLUMN, ENVELOPE_SCHEMA
+from claimsieve.schemas import CORRUPT_COLUMN, ENVELOPE_SCHEMA, envelope_schema
 from claimsieve.sources.tables import spread_small_scan
 
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
@@ -25,32 +25,46 @@ REASON_UNPARSEABLE = "unparseable"
 REASON_MISSING_CLAIM_ID = "missing_claim_id"
 
 
-def parse_envelope(value: Column) -> Column:
-    return F.from_json(value, ENVELOPE_SCHEMA, _PARSE_OPTIONS)
+# Field sets for parses that need only part of an envelope.
+CLAIM_ID_ONLY = {"header_fields": ["d504_01"], "line_fields": []}
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
+def parse_envelope(value: Column, schema=ENVELOPE_SCHEMA) -> Column:
+    return F.from_json(value, schema, _PARSE_OPTIONS)
+
+
+def parse_messages(messages: DataFrame, header_fields: list[str] | None = None,
+                   line_fields: list[str] | None = None, check_whole: bool = True) -> DataFrame:
     """Add ``ok``, ``usable``, ``claim_id``, ``header`` and ``lines`` to each message row.
 
     ``header`` is the parsed ``d504Bean`` struct and ``lines`` the parsed
     ``d505BeanList`` array (empty when the list is absent or null); both are
     NULL for rows that do not parse. All input columns are kept.
+
+    ``header_fields`` and ``line_fields`` restrict the parse to the fields a
+    job reads (``None`` = all); with ``line_fields=[]`` the lines are skipped
+    and no ``lines`` column is added. Parsing is the dominant cost, and the
+    parser skips unrequested fields without building them. Whether a message
+    is ``ok`` or ``usable`` does not depend on the fields requested.
+    ``check_whole=False`` skips the whole-text check for rows already known
+    to be one JSON value.
     """
     messages = spread_small_scan(messages)
+    schema = envelope_schema(header_fields, line_fields)
+    with_lines = "d505BeanList" in schema.fieldNames()
+    single = is_single_json_value(F.col("value")) if check_whole else F.lit(True)
     # The parse sits under a one-element generator, so later filters on its
     # fields are not pushed below it by substituting the parse expression:
     # each message text is parsed exactly once.
-    once = F.struct(
-        parse_envelope(F.col("value")).alias("env"),
-        is_single_json_value(F.col("value")).alias("single"),
-    )
+    once = F.struct(parse_envelope(F.col("value"), schema).alias("env"), single.alias("single"))
     parsed = messages.select("*", F.explode(F.array(once)).alias("_once"))
     parsed = parsed.withColumn("_env", F.col("_once.env"))
     ok = F.col("_once.single") & F.col("_env.d504Bean").isNotNull()
     parsed = parsed.withColumn("ok", F.coalesce(ok, F.lit(False)))
-    header = F.when(F.col("ok"), F.col("_env.d504Bean"))
-    lines = F.when(F.col("ok"), F.coalesce(F.col("_env.d505BeanList"), F.array()))
-    parsed = parsed.withColumn("header", header).withColumn("lines", lines).drop("_env", "_once")
+    parsed = parsed.withColumn("header", F.when(F.col("ok"), F.col("_env.d504Bean")))
+    if with_lines:
+        parsed = parsed.withColumn("lines", F.when(F.col("ok"), F.coalesce(F.col("_env.d505BeanList"), F.array())))
+    parsed = parsed.drop("_env", "_once")
     parsed = parsed.withColumn("claim_id", F.col("header.d504_01"))
     return parsed.withColumn("usable", F.col("ok") & ~is_blank(F.col("claim_id")))
 
@@ -133,6 +147,6 @@ def latest_envelopes(
     keys = ["claim_id"] + (unit or [])
     chosen = latest_messages(parsed, unit, order)
     renamed = chosen.select(*[F.col(k).alias(f"_unit_{k}") for k in keys], *[c for c in chosen.columns if c not in keys])
-    reparsed = parse_messages(renamed).drop("ok", "usable", "claim_id")
+    reparsed = parse_messages(renamed, check_whole=False).drop("ok", "usable", "claim_id")
     rest = [c for c in chosen.columns if c not in keys]
     return reparsed.select(*[F.col(f"_unit_{k}").alias(k) for k in keys], *rest, "header", "lines")

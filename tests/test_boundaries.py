@@ -10,7 +10,6 @@ import pytest
 
 from claimsieve.plans.audit_corrected import claim_audit_corrected
 from claimsieve.plans.audit_written import claim_audit
-from claimsieve.sources.messages import parse_messages
 from tests.builders import envelope, history_df, messages_df, settlements_df
 
 ADMIT = "10-03-2020"
@@ -115,7 +114,7 @@ def audited(spark):
     m = messages_df(spark, values)
     h = history_df(spark, hist)
     s = settlements_df(spark, sett)
-    written = {r.claim_id: r.verdict for r in claim_audit(parse_messages(m), h, s).collect()}
+    written = {r.claim_id: r.verdict for r in claim_audit(m, h, s).collect()}
     corrected = {r.claim_id: r.verdict for r in claim_audit_corrected(m, h, s).collect()}
     return expected, written, corrected
 
