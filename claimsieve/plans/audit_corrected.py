@@ -23,6 +23,11 @@ from claimsieve.schemas import MONEY
 from claimsieve.sources.messages import CLAIM_ID_ONLY, latest_envelopes, parse_messages
 
 
+# Envelope fields the corrected audit reads.
+AUDIT_HEADER_FIELDS = ["d504_01", "d504_02", "d504_11", "d504_12", "d504_13", "d504_14", "d504_20", "d504_21"]
+AUDIT_LINE_FIELDS = ["e505_02", "d505_13", "e505_06"]
+
+
 def _discharge_day_count(lines: Column, discharge: Column, policy: AuditPolicy) -> Column:
     def counted(line):
         return (line["e505_02"] == F.lit(policy.counted_item_class)) & (leading_date(line["d505_13"]) == discharge)
@@ -105,7 +110,8 @@ def audit_envelopes(envelopes: DataFrame, history: DataFrame, settlements: DataF
 def corrected_claim_facts(messages: DataFrame, history: DataFrame, settlements: DataFrame,
                           policy: AuditPolicy = CORRECTED) -> DataFrame:
     """Corrected audit of the latest envelope of each claim id in ``messages``."""
-    envelopes = latest_envelopes(parse_messages(messages, **CLAIM_ID_ONLY))
+    envelopes = latest_envelopes(parse_messages(messages, **CLAIM_ID_ONLY),
+                                 header_fields=AUDIT_HEADER_FIELDS, line_fields=AUDIT_LINE_FIELDS)
     return audit_envelopes(envelopes, history, settlements, ["claim_id"], policy)
 
 

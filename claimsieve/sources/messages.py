@@ -142,11 +142,17 @@ def latest_envelopes(
     parsed: DataFrame,
     unit: list[str] | None = None,
     order: tuple[str, ...] = ARRIVAL_ORDER,
+    header_fields: list[str] | None = None,
+    line_fields: list[str] | None = None,
 ) -> DataFrame:
-    """The envelope of :func:`latest_messages`, parsed again into ``header`` and ``lines``."""
+    """The envelope of :func:`latest_messages`, parsed again into ``header`` and ``lines``.
+
+    ``header_fields`` and ``line_fields`` restrict the second parse as in
+    :func:`parse_messages`.
+    """
     keys = ["claim_id"] + (unit or [])
     chosen = latest_messages(parsed, unit, order)
     renamed = chosen.select(*[F.col(k).alias(f"_unit_{k}") for k in keys], *[c for c in chosen.columns if c not in keys])
-    reparsed = parse_messages(renamed, check_whole=False).drop("ok", "usable", "claim_id")
+    reparsed = parse_messages(renamed, header_fields, line_fields, check_whole=False).drop("ok", "usable", "claim_id")
     rest = [c for c in chosen.columns if c not in keys]
     return reparsed.select(*[F.col(f"_unit_{k}").alias(k) for k in keys], *rest, "header", "lines")
