@@ -116,9 +116,11 @@ def written_claim_facts(messages: DataFrame, history: DataFrame, settlements: Da
     """
     facts = header_copy_facts(parse_headers(messages), history, settlements, policy)
     groups = discharge_line_groups(parse_messages(messages, ["d504_01"], AUDIT_LINE_FIELDS), policy)
-    # Per claim: counted lines by date text (a claim's distinct line dates),
-    # the amount total and the line count, from one pass over the lines.
-    dated = F.when(F.col("discharge_text").isNotNull(), F.struct("discharge_text", "counted"))
+    # Per claim: counted lines by date text (only dates holding counted lines,
+    # at most the claim's distinct line dates), the amount total and the line
+    # count, from one pass over the lines.
+    dated = F.when(F.col("discharge_text").isNotNull() & (F.col("counted") > 0),
+                   F.struct("discharge_text", "counted"))
     per_claim_lines = groups.groupBy("claim_id").agg(
         F.map_from_entries(F.collect_list(dated)).alias("_counted_by_date"),
         F.sum("amount").cast(MONEY).alias("total"),
