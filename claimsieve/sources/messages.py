@@ -1,9 +1,9 @@
 """Unpacking of claim messages.
 
 A message value is a JSON envelope ``{"d504Bean": header, "d505BeanList": [line, ...]}``.
-It is parsed once, with a declared schema, into a nested record; the header
-and line tables are projections of that record. Catalyst prunes the JSON
-schema down to the fields a job reads.
+It is parsed once per scan, with a declared schema restricted to the fields
+the job reads, into a nested record; the header and line tables are
+projections of that record.
 
 A message is *parsed* (``ok``) when its whole value is one JSON object whose
 ``d504Bean`` is an object, and *usable* when it is parsed and its claim id
