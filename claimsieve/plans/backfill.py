@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions import is_blank
 from claimsieve.plans.audit_corrected import audit_envelopes
+from claimsieve.plans.reference_sql import reference_sql
 from claimsieve.schemas import HEADER_FIELDS, LINE_FIELDS
 from claimsieve.session import new_work_dir
 from claimsieve.sinks.tables import write_parquet, write_rejects
@@ -21,6 +22,13 @@ from claimsieve.sources.dumps import HEADER_SOURCE, LINE_SOURCE, named_records,
 from claimsieve.sources.messages import parse_messages
 
 
+# Reference statement for DuckDB: the backfilled messages, one per kept header tuple.
+DUMP_BACKFILL_SQL = (
+    "SELECT claim_id, CAST(coalesce(line_count, 0) AS INTEGER) AS line_count, hospital_id\n"
+    "FROM (" + reference_sql("claim_envelopes") + ")"
+)
+
+
 def lines_by_claim(line_dump: DataFrame) -> DataFrame:
     """Per line claim id: the lines' e505_01 keys in file order, and their count."""
     lines = named_records(line_dump, LINE_SOURCE, ["d505_01", "e505_01"])

@@ -14,10 +14,29 @@ from claimsieve.operators.primary import claim_amount_totals
 from claimsieve.operators.readmission import readmission_pairs as _readmission_pairs
 from claimsieve.operators.typing import typed_headers
 from claimsieve.plans.audit_written import header_copy_facts, parse_headers, written_claim_facts
+from claimsieve.plans.reference_sql import reference_sql
 from claimsieve.policy import AS_WRITTEN, CORRECTED, AuditPolicy
 from claimsieve.sources.messages import CLAIM_ID_ONLY, latest_envelopes, line_rows, parse_messages
 
 
+# Reference statement for DuckDB: surviving, covered claims caught by at least one rule.
+SECONDARY_FLAGGED_CLAIMS_SQL = (
+    "WITH passing AS (" + reference_sql("discharge_day_line_limit") + "),\n"
+    "covered AS (" + reference_sql("history_coverage") + "),\n"
+    "same AS (" + reference_sql("same_hospital_readmission") + "),\n"
+    "crossed AS (" + reference_sql("cross_hospital_readmission") + "),\n"
+    "capped AS (" + reference_sql("cumulative_cap") + "),\n"
+    "flagged AS (" + reference_sql("flagged_settlement") + "),\n"
+    "judged AS (\n"
+    "  SELECT claim_id, claim_id IN (SELECT claim_id FROM same) AS same_hospital,\n"
+    "         claim_id IN (SELECT claim_id FROM crossed) AS cross_hospital,\n"
+    "         claim_id IN (SELECT claim_id FROM capped) AS over_cap,\n"
+    "         claim_id IN (SELECT claim_id FROM flagged) AS flagged_settlement\n"
+    "  FROM passing WHERE claim_id IN (SELECT claim_id FROM covered))\n"
+    "SELECT * FROM judged WHERE same_hospital OR cross_hospital OR over_cap OR flagged_settlement"
+)
+
+
 def claim_amount_total(messages: DataFrame) -> DataFrame:
     """Per claim id: the total over all lines of parsed messages, and the line count."""
     return claim_amount_totals(parse_messages(messages), usable_only=False)
