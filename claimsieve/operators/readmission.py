@@ -123,8 +123,8 @@ def with_windowed_readmission(claims: DataFrame, history: DataFrame, keys: list[
     hospital_id, diagnosis_code, exemption_code and admit_date. A stay under
     the claim's own id never counts. Each unit row is repeated for its
     candidate discharge dates, left-joined to the stay index and grouped back
-    by the unit, so the unit's other columns travel along instead of being
-    joined back afterwards.
+    by the unit (with its other columns), so those columns travel along
+    instead of being joined back afterwards.
     """
     carried = [c for c in claims.columns if c not in keys]
     cand = claims.withColumn("_gap", F.explode(F.sequence(F.lit(lo), F.lit(hi))))
@@ -144,8 +144,9 @@ def with_windowed_readmission(claims: DataFrame, history: DataFrame, keys: list[
         & (F.col("_s_diagnosis") == F.col("diagnosis_code"))
         & (F.col("_s_hospital") != F.col("hospital_id"))
     )
-    return joined.groupBy(*keys).agg(
-        *[F.first(c).alias(c) for c in carried],
+    # Every candidate row of a unit carries the same unit columns, so grouping
+    # by all of them restores one row per unit.
+    return joined.groupBy(*keys, *carried).agg(
         F.bool_or(F.coalesce(same, F.lit(False))).alias("same_hospital"),
         F.bool_or(F.coalesce(cross, F.lit(False))).alias("cross_hospital"),
     )
