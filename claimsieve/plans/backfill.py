@@ -29,6 +29,18 @@ DUMP_BACKFILL_SQL = (
 )
 
 
+# Reference statement for DuckDB: the backfill envelopes presented as claim messages (a later
+# header tuple in the dumps counting as a later arrival) and audited by the corrected statement.
+DUMP_BACKFILL_AUDIT_SQL = (
+    "WITH claim_messages AS (\n"
+    "  SELECT row_number() OVER (ORDER BY dump_file, line_no) AS msg_id,\n"
+    "         TIMESTAMP '2000-01-01 00:00:00' AS arrival_time, value\n"
+    "  FROM (" + reference_sql("envelope_json").replace(
+        "SELECT hj.claim_id AS key,", "SELECT hj.dump_file, hj.line_no, hj.claim_id AS key,") + "))\n"
+    "SELECT * FROM (" + reference_sql("claim_audit_corrected") + ")"
+)
+
+
 def lines_by_claim(line_dump: DataFrame) -> DataFrame:
     """Per line claim id: the lines' e505_01 keys in file order, and their count."""
     lines = named_records(line_dump, LINE_SOURCE, ["d505_01", "e505_01"])

@@ -42,7 +42,7 @@ lj AS (
   FROM l GROUP BY v[1]
 ),
 hj AS (
-  SELECT v[1] AS claim_id, json_object(
+  SELECT dump_file, line_no, v[1] AS claim_id, json_object(
       'd504_01', v[1], 'd504_02', v[2], 'd504_28', v[3], 'e504_01', v[4], 'd504_03', v[5],
       'd504_04', v[6], 'd504_05', v[7], 'd504_06', v[8], 'd504_07', v[9], 'e504_02', v[10],
       'd504_08', v[11], 'd504_09', v[12], 'd504_10', v[13], 'd504_11', v[14], 'd504_12', v[15],
