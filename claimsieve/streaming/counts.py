@@ -18,7 +18,7 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Select the RocksDB state store unless the session already set a provider."""
+    """Select the RocksDB state store unless the session names a provider other than Spark's default."""
     current = spark.conf.get(STATE_STORE_CONF, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
