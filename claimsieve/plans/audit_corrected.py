@@ -60,6 +60,7 @@ def envelope_facts(envelopes: DataFrame, keys: list[str], policy: AuditPolicy =
         h("header.d504_20").alias("exemption_code"),
         h("header.d504_21").alias("diagnosis_code"),
         leading_date(h("header.d504_11")).alias("admit_date"),
+        discharge.alias("discharge_date"),
         F.coalesce(as_double(h("header.d504_13")) <= F.lit(policy.max_stay_days), F.lit(False)).alias("stay_ok"),
         _discharge_day_count(h("lines"), discharge, policy).alias("discharge_day_lines"),
         _line_total(h("lines")).alias("claim_total"),
@@ -70,7 +71,7 @@ def audit_envelopes(envelopes: DataFrame, history: DataFrame, settlements: DataF
                     keys: list[str] | None = None, policy: AuditPolicy = CORRECTED) -> DataFrame:
     """Audit chosen envelopes (one row per ``keys``, default claim id) under ``policy``.
 
-    Returns the unit keys, hospital_id, stay_ok, discharge_day_lines,
+    Returns the unit keys, hospital_id, discharge_date, stay_ok, discharge_day_lines,
     lines_ok, same_hospital, cross_hospital, over_cap, flagged_settlement,
     paid_total, claim_total, covered and verdict. Every boolean is non-NULL.
     """
@@ -93,6 +94,7 @@ def audit_envelopes(envelopes: DataFrame, history: DataFrame, settlements: DataF
         *keys,
         *[c for c in ("msg_id", "arrival_time") if c in facts.columns and c not in keys],
         "hospital_id",
+        "discharge_date",
         "stay_ok",
         "discharge_day_lines",
         lines_ok.alias("lines_ok"),
