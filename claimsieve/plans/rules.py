@@ -37,6 +37,23 @@ SECONDARY_FLAGGED_CLAIMS_SQL = (
 )
 
 
+def settlement_reconciliation(messages: DataFrame, history: DataFrame, settlements: DataFrame) -> DataFrame:
+    """Per settled stay (d506_02): its settlement rows and whether its claim appears in history and messages.
+
+    Settlements are matched to patients by the audit, so a settlement whose
+    stay is unknown still counts toward the cap; this report sizes how many
+    there are. Each side is reduced to distinct claim ids before the joins.
+    """
+    settled = settlements.filter(F.col("d506_02").isNotNull()).groupBy(F.col("d506_02").alias("claim_id")).agg(
+        F.count(F.lit(1)).alias("settlements"))
+    stays = history.select(F.col("d504_01").alias("claim_id")).distinct().withColumn("_h", F.lit(True))
+    sent = parse_messages(messages, **CLAIM_ID_ONLY).filter(F.col("usable")).select("claim_id").distinct() \
+        .withColumn("_m", F.lit(True))
+    x = settled.join(stays, "claim_id", "left").join(sent, "claim_id", "left")
+    return x.select("claim_id", "settlements", F.coalesce("_h", F.lit(False)).alias("in_history"),
+                    F.coalesce("_m", F.lit(False)).alias("in_messages"))
+
+
 def claim_amount_total(messages: DataFrame) -> DataFrame:
     """Per claim id: the total over all lines of parsed messages, and the line count."""
     return claim_amount_totals(parse_messages(messages), usable_only=False)
