@@ -1,0 +1,35 @@
+"""Connected components of a graph given as an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from claimsieve.llm.tables import stage
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``edges`` (``a, b``); a component is named by its smallest node.
+
+    Each round links all neighbours of a node to the smallest of them, first
+    upwards, then downwards, until only stars are left: the number of rounds
+    grows with the logarithm of the longest path. A node's neighbours are
+    never gathered; only their minimum is.
+    """
+    downwards = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = stage(downwards.distinct(), "links")
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("least"))
+        up = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        lower = up.groupBy("a").agg(F.min("b").alias("least"))
+        down = up.join(lower, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        stars = down.where("a <> b").unionByName(lower.select("a", F.col("least").alias("b"))).distinct()
+        links = stage(stars, "links")
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
