@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsieve.llm import bpe, language_id, mixing, ngram_join, secret_scan, token_counts
+from claimsieve.llm import (
+    bpe,
+    chat,
+    html_wrappers,
+    language_id,
+    mixing,
+    neighbours,
+    ngram_join,
+    secret_scan,
+    token_counts,
+    top_scores,
+    vectors,
+)
 from claimsieve.session import new_work_dir
 from claimsieve.sources.tables import read_table
 
@@ -95,3 +107,28 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
             F.col("listed").alias("spans"),
         )
     )
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest embeddings of every twentieth one."""
+    rows = read_table(spark, root, "embeddings")
+    return neighbours.nearest(rows, rows.where(F.col("vec_id") % 20 == 0))
+
+
+def embedding_top_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Highest integer scores of every fiftieth embedding, in 256ths of a component."""
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    finite = vectors.complete(F.col("embedding"))
+    rows = read_table(spark, root, "embeddings").where(finite).select("vec_id", scaled.alias("embedding"))
+    return top_scores.highest(rows, rows.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    found = html_wrappers.extract_text(read_table(spark, root, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def conversation_perspectives(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation as seen by each of its participants, with loss masks."""
+    return chat.perspectives(read_table(spark, root, "conversations")).withColumnRenamed("conversation", "conv_id")
