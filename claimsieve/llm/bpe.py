@@ -32,20 +32,23 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
-#: Entries kept in a worker's memo of encoded pieces and of neighbour tests. Memory only: a full memo is emptied.
-MEMO_ENTRIES = 400_000
+#: Entries kept in each of a worker's memos: encoded pieces and neighbour tests.
+MEMO_ENTRIES = 500_000
 
 
 class _Memo(dict):
-    """Computes missing entries; starts over when full, so memory stays bounded."""
+    """Computes missing entries and forgets those not used since half of the memo was filled."""
 
     def __init__(self, compute, entries: int = MEMO_ENTRIES):
         super().__init__()
-        self._compute, self._entries = compute, entries
+        self._compute, self._half, self._older = compute, entries // 2, {}
 
     def __missing__(self, key):
-        value = self._compute(key)
-        if len(self) >= self._entries:
+        value = self._older.get(key)
+        if value is None:
+            value = self._compute(key)
+        if len(self) >= self._half:
+            self._older = dict(self)
             self.clear()
         self[key] = value
         return value
@@ -62,7 +65,6 @@ class BytePairEncoder:
         for raw, rank in ranks.items():
             self._automaton.add_word(raw.decode("latin-1"), rank)
         self._automaton.make_automaton()
-        self._shorter = _Memo(self._next_shorter)
         self._stands = _Memo(self._is_merge_result)
         self.piece = _Memo(self._encode_piece)
 
@@ -70,6 +72,7 @@ class BytePairEncoder:
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         size = max(ranks.values(), default=-1) + 1
         self._sizes = [len(self._token.get(i, b"")) for i in range(size)]
+        self._shorter = [self._next_shorter(self._token.get(i, b"")) for i in range(size)]
         self._lengths = np.full(size, -1, np.int64)
         for raw, rank in ranks.items():
             self._lengths[rank] = len(raw)
@@ -91,9 +94,8 @@ class BytePairEncoder:
         source = np.repeat(self._starts[ids] - ends + lengths, lengths)
         return self._bytes[source + np.arange(len(source))], lengths
 
-    def _next_shorter(self, token: int) -> int:
-        """The longest vocabulary entry that is a proper prefix of the token, or -1."""
-        raw = self._token[token]
+    def _next_shorter(self, raw: bytes) -> int:
+        """The longest vocabulary entry that is a proper prefix of a token, or -1."""
         return next((self._ranks[raw[:n]] for n in range(len(raw) - 1, 0, -1) if raw[:n] in self._ranks), -1)
 
     def _is_merge_result(self, pair: tuple[int, int]) -> bool:
@@ -131,24 +133,22 @@ class BytePairEncoder:
     def _step_back(self, text: str) -> list[int]:
         """The walk for a piece whose longest tokens do not all stand side by side."""
         sizes, stands, shorter = self._sizes, self._stands, self._shorter
-        longest = [-1] * len(text)
-        for end, token in self._automaton.iter(text):
-            longest[end + 1 - sizes[token]] = token
-        blocked = bytearray(len(text) + 1)
+        longest = {end + 1 - sizes[token]: token for end, token in self._automaton.iter(text)}
+        blocked: set[int] = set()
         taken: list[int] = []
         at, token = 0, longest[0]
         while at < len(text):
             while token >= 0:
                 end = at + sizes[token]
-                if not blocked[end] and (not taken or stands[taken[-1], token]):
+                if end not in blocked and (not taken or stands[taken[-1], token]):
                     break
                 token = shorter[token]
             if token >= 0:
                 taken.append(token)
                 at = end
-                token = longest[at] if at < len(text) else -1
+                token = longest.get(at, -1)
             else:
-                blocked[at] = 1
+                blocked.add(at)
                 token = taken.pop()
                 at -= sizes[token]
         return taken
@@ -176,7 +176,8 @@ def encode_text(text: Column, vocabulary: bytes, pattern: str = SPLIT_PATTERN) -
         ids = pa.array(np.frombuffer(b"".join(encoded), np.int32))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
 
-    return encode(text)
+    # Costly, so it is not to be repeated where its result is used twice.
+    return encode.asNondeterministic()(text)
 
 
 def decode_ids(ids: Column, vocabulary: bytes) -> Column:
