@@ -3,23 +3,25 @@
 from claimsieve.functions.json import is_single_json_value, json_field, strip_trailing_cr
 from claimsieve.functions.values import (
     as_double,
+    as_amount,
     as_money,
     is_blank,
     is_strict_date,
     leading_date,
-    money_sum,
+    money,
     strip_ws,
 )
 
 __all__ = [
     "as_double",
+    "as_amount",
     "as_money",
     "is_blank",
     "is_single_json_value",
     "is_strict_date",
     "json_field",
     "leading_date",
-    "money_sum",
+    "money",
     "strip_trailing_cr",
     "strip_ws",
 ]

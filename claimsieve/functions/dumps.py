@@ -22,8 +22,8 @@ TUPLE_PATTERN = r"(?s)^[^(]*\((.*)\)[^)]*$"
 # taken as a plain character.
 VALUE_PATTERN = r",\s*((?:'(?:[^']|'')*+'|\((?:'(?:[^']|'')*+'|[^()'])*+\)|[^,'()]|['()])*+)"
 
-TO_DATE_PATTERN = r"^(?i)to_date\s*\(\s*'((?:[^']|'')*)'"
-QUOTED_PATTERN = r"^'((?:[^']|'')*)'$"
+TO_DATE_PATTERN = r"^(?i)to_date\s*\(\s*'((?:[^']|'')*+)'"
+QUOTED_PATTERN = r"^'((?:[^']|'')*+)'$"
 
 
 def _trim(c: Column) -> Column:

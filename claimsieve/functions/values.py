@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimsieve.schemas import MONEY
+from claimsieve.schemas import AMOUNT, LARGEST_AMOUNT, MONEY
 
 # A plain decimal number: optional sign, digits with an optional point and
 # fraction (or a bare fraction), optional exponent.
@@ -49,9 +49,30 @@ def as_double(c: Column | str) -> Column:
     return _number_text(c).try_cast("double")
 
 
+def as_amount(c: Column | str) -> Column:
+    """Trimmed text read as a wide decimal, rounded to four places; NULL for junk.
+
+    A number beyond the type reads as the largest amount of its sign, so it
+    still counts as above any cap and a sum over many rows cannot overflow.
+    """
+    text = _number_text(c)
+    size = text.try_cast("double")
+    largest = F.lit(LARGEST_AMOUNT)
+    return (
+        F.when(size >= largest, largest.cast(AMOUNT))
+        .when(size <= -largest, (-largest).cast(AMOUNT))
+        .otherwise(text.try_cast(AMOUNT))
+    )
+
+
 def as_money(c: Column | str) -> Column:
-    """Trimmed text read as decimal(18,4), rounded to four places; NULL otherwise."""
-    return _number_text(c).try_cast(MONEY)
+    """Trimmed text read as decimal(18,4) for output; NULL for junk and what does not fit."""
+    return as_amount(c).try_cast(MONEY)
+
+
+def money(c: Column | str) -> Column:
+    """A wide amount as decimal(18,4) for output; NULL when it does not fit."""
+    return _col(c).try_cast(MONEY)
 
 
 def leading_date(c: Column | str) -> Column:
@@ -68,8 +89,3 @@ def is_strict_date(c: Column | str) -> Column:
     """True when the text is exactly dd-MM-yyyy and names a real date."""
     x = _col(c)
     return F.coalesce(x.rlike(STRICT_DATE_PATTERN) & F.try_to_date(x, "dd-MM-yyyy").isNotNull(), F.lit(False))
-
-
-def money_sum(c: Column | str) -> Column:
-    """Sum of a decimal(18,4) column, kept as decimal(18,4)."""
-    return F.sum(_col(c)).cast(MONEY)

@@ -12,8 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.functions import as_double, as_money, money_sum
-from claimsieve.schemas import MONEY
+from claimsieve.functions import as_amount, as_double, money
 
 
 def patient_paid_totals(settlements: DataFrame) -> DataFrame:
@@ -27,7 +26,7 @@ def patient_paid_totals(settlements: DataFrame) -> DataFrame:
         settlements.filter(F.col("e506_01").isNotNull())
         .groupBy(F.col("e506_01").alias("patient_id"))
         .agg(
-            money_sum(as_money("d506_24")).alias("paid_total"),
+            F.sum(as_amount("d506_24")).alias("paid_total"),
             F.count(F.lit(1)).alias("settlements"),
             F.count(F.when(flag.isNotNull() & (flag != 0), True)).alias("flagged_rows"),
         )
@@ -64,10 +63,10 @@ def patient_profile(history: DataFrame, settlements: DataFrame) -> DataFrame:
 def cap_headroom(settlements: DataFrame, cap: Decimal = Decimal("300000")) -> DataFrame:
     """Per patient, how much reimbursement remains below the cap."""
     paid = patient_paid_totals(settlements)
-    total = F.coalesce(F.col("paid_total"), F.lit(0).cast(MONEY)).cast(MONEY)
+    total = F.coalesce(F.col("paid_total"), F.lit(0))
     return paid.select(
         "patient_id",
-        total.alias("paid_total"),
-        (F.lit(cap).cast(MONEY) - total).cast(MONEY).alias("headroom"),
+        money(total).alias("paid_total"),
+        money(F.lit(cap) - total).alias("headroom"),
         (total > F.lit(cap)).alias("over_cap"),
     )

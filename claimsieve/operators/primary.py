@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.functions import as_double, as_money, money_sum
+from claimsieve.functions import as_amount, as_double
 from claimsieve.policy import AS_WRITTEN, AuditPolicy
 from claimsieve.sources.messages import header_rows, line_rows
 
@@ -112,5 +112,5 @@ def claim_amount_totals(parsed: DataFrame, usable_only: bool) -> DataFrame:
     return (
         lines.filter(F.col("d505_01").isNotNull())
         .groupBy(F.col("d505_01").alias("claim_id"))
-        .agg(money_sum(as_money("e505_06")).alias("total"), F.count(F.lit(1)).alias("lines"))
+        .agg(F.sum(as_amount("e505_06")).alias("total"), F.count(F.lit(1)).alias("lines"))
     )

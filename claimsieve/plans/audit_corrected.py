@@ -15,11 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.functions import as_double, as_money, leading_date
+from claimsieve.functions import as_amount, as_double, leading_date, money
 from claimsieve.operators.patients import patient_profile
 from claimsieve.operators.readmission import with_windowed_readmission
 from claimsieve.policy import CORRECTED, ERROR, SUCCESS, AuditPolicy
-from claimsieve.schemas import MONEY
 from claimsieve.sources.messages import CLAIM_ID_ONLY, latest_envelopes, parse_messages
 
 
@@ -37,12 +36,11 @@ def _discharge_day_count(lines: Column, discharge: Column, policy: AuditPolicy)
 
 def _line_total(lines: Column) -> Column:
     wide = "decimal(38,4)"
-    total = F.aggregate(
+    return F.aggregate(
         lines,
         F.lit(0).cast(wide),
-        lambda acc, line: (acc + F.coalesce(as_money(line["e505_06"]), F.lit(0).cast(MONEY))).cast(wide),
+        lambda acc, line: (acc + F.coalesce(as_amount(line["e505_06"]), F.lit(0))).cast(wide),
     )
-    return total.cast(MONEY)
 
 
 def envelope_facts(envelopes: DataFrame, keys: list[str], policy: AuditPolicy = CORRECTED) -> DataFrame:
@@ -82,7 +80,7 @@ def audit_envelopes(envelopes: DataFrame, history: DataFrame, settlements: DataF
     profile = patient_profile(history, settlements)
 
     x = readm.join(profile, "patient_id", "left")
-    paid = F.coalesce(F.col("paid_total"), F.lit(0).cast(MONEY)).cast(MONEY)
+    paid = F.coalesce(F.col("paid_total"), F.lit(0))
     lines_ok = F.col("discharge_day_lines") <= F.lit(policy.max_discharge_day_lines)
     same = F.coalesce(F.col("same_hospital"), F.lit(False))
     cross = F.coalesce(F.col("cross_hospital"), F.lit(False))
@@ -102,8 +100,8 @@ def audit_envelopes(envelopes: DataFrame, history: DataFrame, settlements: DataF
         cross.alias("cross_hospital"),
         over_cap.alias("over_cap"),
         flagged_settlement.alias("flagged_settlement"),
-        paid.alias("paid_total"),
-        "claim_total",
+        money(paid).alias("paid_total"),
+        money("claim_total").alias("claim_total"),
         covered.alias("covered"),
         F.when(ok, F.lit(SUCCESS)).otherwise(F.lit(ERROR)).alias("verdict"),
     )

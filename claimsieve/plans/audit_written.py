@@ -21,12 +21,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.functions import as_money
+from claimsieve.functions import as_amount
 from claimsieve.operators.patients import patient_profile
 from claimsieve.operators.readmission import latest_discharge_profile, other_hospital_gap
 from claimsieve.operators.typing import typed_headers
 from claimsieve.policy import AS_WRITTEN, ERROR, SUCCESS, AuditPolicy
-from claimsieve.schemas import MONEY
 from claimsieve.sources.messages import line_rows, parse_messages
 
 
@@ -94,7 +93,7 @@ def discharge_line_groups(parsed: DataFrame, policy: AuditPolicy = AS_WRITTEN) -
     lines = line_rows(parsed, AUDIT_LINE_FIELDS, usable_only=True)
     return lines.groupBy(F.col("d505_01").alias("claim_id"), F.col("d505_13").alias("discharge_text")).agg(
         F.count(F.when(F.col("e505_02") == F.lit(policy.counted_item_class), True)).alias("counted"),
-        F.sum(as_money("e505_06")).alias("amount"),
+        F.sum(as_amount("e505_06")).alias("amount"),
         F.count(F.lit(1)).alias("lines"),
     )
 
@@ -123,7 +122,7 @@ def written_claim_facts(messages: DataFrame, history: DataFrame, settlements: Da
                    F.struct("discharge_text", "counted"))
     per_claim_lines = groups.groupBy("claim_id").agg(
         F.map_from_entries(F.collect_list(dated)).alias("_counted_by_date"),
-        F.sum("amount").cast(MONEY).alias("total"),
+        F.sum("amount").alias("total"),
         F.sum("lines").alias("lines"),
     )
     with_lines = facts.join(per_claim_lines, "claim_id", "left")

@@ -9,7 +9,9 @@ message.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimsieve.functions import is_blank
@@ -22,6 +24,9 @@ from claimsieve.sources.dumps import HEADER_SOURCE, LINE_SOURCE, named_records,
 from claimsieve.sources.messages import parse_messages
 
 
+# Delivery ids of the backfill start here; those of live topics stay far below.
+FIRST_BACKFILL_ID = 2**62
+
 # Reference statement for DuckDB: the backfilled messages, one per kept header tuple.
 DUMP_BACKFILL_SQL = (
     "SELECT claim_id, CAST(coalesce(line_count, 0) AS INTEGER) AS line_count, hospital_id\n"
@@ -102,19 +107,34 @@ def envelope_json(header_dump: DataFrame, line_dump: DataFrame) -> DataFrame:
     return envelope_messages(header_dump, line_dump).select("key", "value")
 
 
+def _as_deliveries(messages: DataFrame, arrival_time: datetime | None) -> DataFrame:
+    """Backfill messages with the columns of the claim topic.
+
+    The delivery id holds the dump file's number and the line's, in a range no
+    live delivery reaches, so it is unique and grows with file and line.
+    """
+    # One row per dump file.
+    files = messages.select("dump_file").distinct().withColumn(
+        "_file", F.row_number().over(Window.orderBy("dump_file")).cast("long"))
+    msg_id = F.lit(FIRST_BACKFILL_ID) + F.shiftleft("_file", 40) + F.col("line_no")
+    arrived = F.lit(arrival_time) if arrival_time else F.current_timestamp()
+    return messages.join(files, "dump_file").select(
+        msg_id.alias("msg_id"), F.col("key").alias("msg_key"), "value", arrived.cast("timestamp").alias("arrival_time"))
+
+
 def dump_backfill(spark: SparkSession, header_dump: DataFrame, line_dump: DataFrame,
-                  target: str | None = None) -> DataFrame:
+                  target: str | None = None, arrival_time: datetime | None = None) -> DataFrame:
     """Run the backfill and write its outputs; return the written messages.
 
-    Envelopes go to ``<target>/messages`` as (msg_key, value, dump_file,
-    line_no) Parquet rows a file stream can read; wrong-arity tuples go to
+    Envelopes go to ``<target>/messages`` as Parquet rows with the columns of
+    the claim topic, so the audit stream can read them; ``arrival_time`` is
+    theirs, by default the time of the run. Wrong-arity tuples go to
     ``<target>/rejects``. The returned rows are read back from the written
     messages: claim_id, line_count (0 when none), hospital_id.
     """
     target = target or new_work_dir(spark, "backfill")
     write_rejects(rejected_tuples(header_dump, line_dump), f"{target}/rejects")
-    msgs = envelope_messages(header_dump, line_dump).select(
-        F.col("key").alias("msg_key"), "value", "dump_file", "line_no")
+    msgs = _as_deliveries(envelope_messages(header_dump, line_dump), arrival_time)
     write_parquet(msgs, f"{target}/messages")
     written = parse_messages(spark.read.parquet(f"{target}/messages"))
     return written.select(

@@ -159,7 +159,8 @@ def admission_gap(messages: DataFrame, history: DataFrame) -> DataFrame:
 
     The output is the pairs themselves, so its size is the number of pairs.
     """
-    h = header_rows(parse_messages(messages), ["d504_01", "d504_02", "d504_11"]).distinct()
+    h = header_rows(parse_messages(messages), ["d504_01", "d504_02", "d504_11"]).filter(
+        F.col("d504_02") != "").distinct()
     s = history.select(F.col("d504_01").alias("history_claim_id"), F.col("d504_02"), F.col("d504_12").alias("_dis"))
     j = h.join(s, "d504_02")
     return j.select(

@@ -24,16 +24,21 @@ from claimsieve.functions import as_money
 from claimsieve.operators.typing import typed_headers, typed_history, typed_settlements
 from claimsieve.sources.messages import line_rows, parse_messages
 
-# The primary audit as originally written, stated over the views: claims whose
-# headers with a stay of at most 14 days pair with 1 to 15 class-'0' lines
-# dated (as text) on the discharge day.
+# The discharge-day limit over the views. Header copies and counted lines are
+# reduced per claim and day before they meet; their product is the number of
+# pairs, so no pairs are formed.
 PRIMARY_AUDIT_SQL = """
-SELECT c.claim_id, count(*) AS cnt
-FROM {claims} c
-JOIN {claim_lines} l ON c.claim_id = l.claim_id AND c.discharge_text = l.line_date
-WHERE c.stay_days <= 14 AND l.item_class = '0'
-GROUP BY c.claim_id
-HAVING count(*) <= 15
+WITH stays AS (
+  SELECT claim_id, discharge_text AS day, count(*) AS copies
+  FROM {claims} WHERE stay_days <= 14 GROUP BY claim_id, discharge_text
+), charges AS (
+  SELECT claim_id, line_date AS day, count(*) AS counted
+  FROM {claim_lines} WHERE item_class = '0' GROUP BY claim_id, line_date
+), pairs AS (
+  SELECT claim_id, sum(copies * counted) AS cnt
+  FROM stays JOIN charges USING (claim_id, day) GROUP BY claim_id
+)
+SELECT claim_id, cnt FROM pairs WHERE cnt <= 15
 """
 
 

@@ -9,34 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsieve.functions import money
 from claimsieve.operators.patients import patient_paid_totals, patients_with_history
 from claimsieve.operators.primary import claim_amount_totals
 from claimsieve.operators.readmission import readmission_pairs as _readmission_pairs
 from claimsieve.operators.typing import typed_headers
 from claimsieve.plans.audit_written import header_copy_facts, parse_headers, written_claim_facts
-from claimsieve.plans.reference_sql import reference_sql
 from claimsieve.policy import AS_WRITTEN, CORRECTED, AuditPolicy
 from claimsieve.sources.messages import CLAIM_ID_ONLY, latest_envelopes, line_rows, parse_messages
 
 
-# Reference statement for DuckDB: surviving, covered claims caught by at least one rule.
-SECONDARY_FLAGGED_CLAIMS_SQL = (
-    "WITH passing AS (" + reference_sql("discharge_day_line_limit") + "),\n"
-    "covered AS (" + reference_sql("history_coverage") + "),\n"
-    "same AS (" + reference_sql("same_hospital_readmission") + "),\n"
-    "crossed AS (" + reference_sql("cross_hospital_readmission") + "),\n"
-    "capped AS (" + reference_sql("cumulative_cap") + "),\n"
-    "flagged AS (" + reference_sql("flagged_settlement") + "),\n"
-    "judged AS (\n"
-    "  SELECT claim_id, claim_id IN (SELECT claim_id FROM same) AS same_hospital,\n"
-    "         claim_id IN (SELECT claim_id FROM crossed) AS cross_hospital,\n"
-    "         claim_id IN (SELECT claim_id FROM capped) AS over_cap,\n"
-    "         claim_id IN (SELECT claim_id FROM flagged) AS flagged_settlement\n"
-    "  FROM passing WHERE claim_id IN (SELECT claim_id FROM covered))\n"
-    "SELECT * FROM judged WHERE same_hospital OR cross_hospital OR over_cap OR flagged_settlement"
-)
-
-
 def settlement_reconciliation(messages: DataFrame, history: DataFrame, settlements: DataFrame) -> DataFrame:
     """Per settled stay (d506_02): its settlement rows and whether its claim appears in history and messages.
 
@@ -56,11 +38,12 @@ def settlement_reconciliation(messages: DataFrame, history: DataFrame, settlemen
 
 def claim_amount_total(messages: DataFrame) -> DataFrame:
     """Per claim id: the total over all lines of parsed messages, and the line count."""
-    return claim_amount_totals(parse_messages(messages), usable_only=False)
+    totals = claim_amount_totals(parse_messages(messages, ["d504_01"], ["d505_01", "e505_06"]), usable_only=False)
+    return totals.withColumn("total", money("total"))
 
 
 def patient_paid_total(settlements: DataFrame) -> DataFrame:
-    return patient_paid_totals(settlements).select("patient_id", "paid_total", "settlements")
+    return patient_paid_totals(settlements).select("patient_id", money("paid_total").alias("paid_total"), "settlements")
 
 
 def _claim_patients(parsed: DataFrame) -> DataFrame:
@@ -110,7 +93,8 @@ def cumulative_cap(messages: DataFrame, settlements: DataFrame, policy: AuditPol
     x = _claim_patients(parsed).join(paid, "patient_id").join(totals.filter(F.col("claim_total").isNotNull()),
                                                                "claim_id")
     over = (F.col("paid_total") + F.col("claim_total")) > F.lit(policy.reimbursement_cap)
-    return x.filter(over).select("claim_id", "patient_id", "paid_total", "claim_total")
+    return x.filter(over).select(
+        "claim_id", "patient_id", money("paid_total").alias("paid_total"), money("claim_total").alias("claim_total"))
 
 
 def flagged_settlement(messages: DataFrame, settlements: DataFrame) -> DataFrame:

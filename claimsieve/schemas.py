@@ -87,3 +87,6 @@ ARCHIVE_STAGING_SCHEMA = T.StructType([
 ])
 
 MONEY = T.DecimalType(18, 4)
+# Amounts while they are read, summed and compared; only returned columns are MONEY.
+AMOUNT = T.DecimalType(28, 4)
+LARGEST_AMOUNT = 10.0**23

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions import is_blank, is_single_json_value
 from claimsieve.schemas import CORRUPT_COLUMN, ENVELOPE_SCHEMA, envelope_schema
-from claimsieve.sources.tables import spread_small_scan
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
 
 REASON_UNPARSEABLE = "unparseable"
 REASON_MISSING_CLAIM_ID = "missing_claim_id"
@@ -49,7 +48,6 @@ def parse_messages(messages: DataFrame, header_fields: list[str] | None = None,
     ``check_whole=False`` skips the whole-text check for rows already known
     to be one JSON value.
     """
-    messages = spread_small_scan(messages)
     schema = envelope_schema(header_fields, line_fields)
     with_lines = "d505BeanList" in schema.fieldNames()
     single = is_single_json_value(F.col("value")) if check_whole else F.lit(True)

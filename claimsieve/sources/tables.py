@@ -17,21 +17,6 @@ LINE_DUMP = "line_dump"
 ARCHIVE_STAGING = "archive_staging"
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a batch over all cores when its scan yields fewer splits than cores.
-
-    Parsing text (JSON envelopes, SQL tuples) dominates the cost of the jobs.
-    A large table comes in many splits and is left alone; a small file of one
-    row group would otherwise be parsed by a single task.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
