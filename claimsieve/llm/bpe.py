@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import base64
 from array import array
-from functools import lru_cache
 from pathlib import Path
 
 import ahocorasick
@@ -27,13 +26,17 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from claimsieve.llm.tables import worker_state
+
 #: Pre-tokenisation of the byte-level vocabularies (contractions, words, numbers, other, spaces).
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
 #: Entries kept in each of a worker's memos: encoded pieces and neighbour tests.
-MEMO_ENTRIES = 500_000
+MEMO_ENTRIES = 250_000
+#: Ids decoded at a time.
+DECODE_IDS = 200_000
 
 
 class _Memo(dict):
@@ -90,9 +93,13 @@ class BytePairEncoder:
         if len(ids) and (ids.min() < 0 or ids.max() >= len(self._lengths) or (self._lengths[ids] < 0).any()):
             raise ValueError("an id is not in the vocabulary")
         lengths = self._lengths[ids]
-        ends = np.cumsum(lengths)
-        source = np.repeat(self._starts[ids] - ends + lengths, lengths)
-        return self._bytes[source + np.arange(len(source))], lengths
+        parts = [self._bytes[:0]]
+        for first in range(0, len(ids), DECODE_IDS):
+            own = slice(first, first + DECODE_IDS)
+            ends = np.cumsum(lengths[own])
+            source = np.repeat(self._starts[ids[own]] - ends + lengths[own], lengths[own])
+            parts.append(self._bytes[source + np.arange(len(source))])
+        return np.concatenate(parts), lengths
 
     def _next_shorter(self, raw: bytes) -> int:
         """The longest vocabulary entry that is a proper prefix of a token, or -1."""
@@ -159,11 +166,14 @@ def read_vocabulary(path: str) -> bytes:
     return Path(path).read_bytes()
 
 
-@lru_cache(maxsize=2)
 def encoder(vocabulary: bytes, pattern: str = SPLIT_PATTERN) -> BytePairEncoder:
-    """One encoder per vocabulary and worker process."""
-    lines = (line.split() for line in vocabulary.splitlines() if line.strip())
-    return BytePairEncoder({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+    """The worker's encoder for a vocabulary."""
+
+    def build() -> BytePairEncoder:
+        lines = (line.split() for line in vocabulary.splitlines() if line.strip())
+        return BytePairEncoder({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+
+    return worker_state((vocabulary, pattern), build)
 
 
 def encode_text(text: Column, vocabulary: bytes, pattern: str = SPLIT_PATTERN) -> Column:

@@ -18,7 +18,6 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -26,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsieve.llm.tables import stage, text_slices
+from claimsieve.llm.tables import stage, text_slices, worker_state
 
 UNKNOWN = "und"
 #: Characters in an n-gram.
@@ -41,7 +40,7 @@ SAMPLE_CHARS = 50_000
 #: calibration texts, but only if random letters would not cost more nats per character.
 REJECT_DEVIATIONS = 8.0
 #: Scores of words that a worker remembers. Memory only: a full memo is emptied.
-MEMO_WORDS = 300_000
+MEMO_WORDS = 250_000
 #: New words scored together.
 WORDS_AT_ONCE = 20_000
 
@@ -233,10 +232,9 @@ class LanguageIdentifier:
 _RESULT_TYPES = (pa.string(), pa.float64(), pa.float64(), pa.bool_())
 
 
-@lru_cache(maxsize=2)
 def _scorer(identifier: LanguageIdentifier) -> TextScorer:
-    """One scorer per identifier and worker process."""
-    return TextScorer(identifier.models)
+    """The worker's scorer for an identifier."""
+    return worker_state(identifier, lambda: TextScorer(identifier.models))
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:

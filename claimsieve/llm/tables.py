@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +22,21 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_in_use: dict[Hashable, Any] = {}
+
+
+def worker_state(key: Hashable, build: Callable[[], Any]) -> Any:
+    """What an operator keeps in a worker process between its tasks.
+
+    Only the state of the operator that ran last is kept, so workers that
+    serve one operator after another do not fill their memory.
+    """
+    if key not in _in_use:
+        _in_use.clear()
+        _in_use[key] = build()
+    return _in_use[key]
+
+
 def text_slices(texts: list[str | None], chars: int = 1_000_000) -> Iterator[list[str | None]]:
     """The texts in order, in lists of about ``chars`` characters; a longer text stands alone."""
     part: list[str | None] = []

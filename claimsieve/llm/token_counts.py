@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -27,6 +26,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from claimsieve.llm.tables import text_slices, worker_state
+
 #: Characters of a chunk; longer texts count as huge.
 CHUNK_CHARS = 32_768
 #: Characters that neighbouring chunks share at first.
@@ -114,10 +115,9 @@ def read_tokenizer(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-@lru_cache(maxsize=2)
 def counter(tokenizer_json: str) -> TokenCounter:
-    """One counter per tokenizer and worker process."""
-    return TokenCounter(tokenizer_json)
+    """The worker's counter for a tokenizer."""
+    return worker_state(tokenizer_json, lambda: TokenCounter(tokenizer_json))
 
 
 def count_tokens(text: Column, tokenizer_json: str) -> Column:
@@ -125,6 +125,7 @@ def count_tokens(text: Column, tokenizer_json: str) -> Column:
 
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array(counter(tokenizer_json).count(texts.to_pylist()), pa.int64())
+        own = counter(tokenizer_json)
+        return pa.array([n for part in text_slices(texts.to_pylist()) for n in own.count(part)], pa.int64())
 
     return count(text)
