@@ -20,6 +20,7 @@ from claimsieve.llm import (
     top_scores,
     vectors,
 )
+from claimsieve.llm.tables import text_batches
 from claimsieve.session import new_work_dir
 from claimsieve.sources.tables import read_table
 
@@ -31,16 +32,21 @@ def _tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _texts(spark: SparkSession, root: str, name: str = "documents") -> DataFrame:
+    text_batches(spark)
+    return read_table(spark, root, name)
+
+
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Class and number of links of every document in the five-word similarity join."""
-    found = ngram_join.similar_texts(read_table(spark, root, "documents"))
+    found = ngram_join.similar_texts(_texts(spark, root))
     return found.withColumnRenamed("id", "doc_id")
 
 
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     vocabulary = bpe.read_vocabulary(_tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = read_table(spark, root, "documents").select(
+    encoded = _texts(spark, root).select(
         "doc_id", bpe.encode_text(F.col("text"), vocabulary).alias("ids")
     )
     decoded = encoded.withColumn("decoded", bpe.decode_ids(F.col("ids"), vocabulary))
@@ -55,7 +61,7 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document, and whether it exceeds the training context."""
     tokenizer = token_counts.read_tokenizer(_tokenizer_file("byte_bpe_50k.json"))
-    counted = read_table(spark, root, "documents").select(
+    counted = _texts(spark, root).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
         token_counts.count_tokens(F.col("text"), tokenizer).alias("n_tokens"),
@@ -65,7 +71,7 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document; a fifth of them, by id, is never learned from."""
-    docs = read_table(spark, root, "documents")
+    docs = _texts(spark, root)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     identifier = language_id.fit(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), identifier.predict(F.col("text")).alias("p"))
@@ -76,7 +82,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words the mix takes of every document, beside its source's target."""
-    counted = mixing.copy_counts(read_table(spark, root, "documents"))
+    counted = mixing.copy_counts(_texts(spark, root))
     return counted.select(
         F.col("id").alias("doc_id"),
         "size",
@@ -89,7 +95,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of every document, scanned with a ledger that starts empty."""
-    found = secret_scan.scan(read_table(spark, root, "documents"), new_work_dir(spark, "secret-ledger"))
+    found = secret_scan.scan(_texts(spark, root), new_work_dir(spark, "secret-ledger"))
 
     def number(kind: str):
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
@@ -125,7 +131,7 @@ def embedding_top_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
-    found = html_wrappers.extract_text(read_table(spark, root, "pages"))
+    found = html_wrappers.extract_text(_texts(spark, root, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 

@@ -13,19 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.llm import bpe, language_id, mixing, ngram_join, secret_scan
-from claimsieve.llm.tables import stage
+from claimsieve.llm.tables import stage, text_batches
 from claimsieve.session import new_work_dir
 from claimsieve.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that no learned language explains, and those without a letter."""
+    text_batches(spark)
     identifier = language_id.fit(docs)
     return docs.where(~identifier.predict(F.col("text"))["rejected"])
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each class of equal or similar documents, keep the one with the smallest id."""
+    text_batches(spark)
     repeats = ngram_join.similar_texts(docs).where("id <> class_id").select("id").distinct()
     return docs.join(repeats.hint("shuffle_hash"), docs["doc_id"] == repeats["id"], "left_anti")
 
@@ -52,6 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every text, and whether they decode to it exactly."""
+    text_batches(spark)
     vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     encoded = docs.withColumn("token_ids", bpe.encode_text(F.col("text"), vocabulary))
     decoded = bpe.decode_ids(F.col("token_ids"), vocabulary).cast("string")
