@@ -241,7 +241,8 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     """``per_language`` ids of each language, chosen by hash: a hashed share first, so no language's rows meet."""
     counts = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
     chance = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
-    likely = labelled.join(counts, "lang").where(chance < F.lit(2.0 * per_language) / F.col("rows"))
+    # One row per label, so no text of a common language has to travel to meet its count.
+    likely = labelled.join(F.broadcast(counts), "lang").where(chance < F.lit(2.0 * per_language) / F.col("rows"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id", F.lit("sample")), "id"))
     return likely.withColumn("rank", rank).where(F.col("rank") <= per_language).select("id", "lang", "rank")
 
