@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from claimsieve.functions import as_double, as_money, leading_date
 
 
-def typed_headers(parsed: DataFrame) -> DataFrame:
-    """One row per usable message row, with the audited header fields typed."""
+def typed_headers(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per usable message row, with the audited header fields typed and ``extra`` columns kept."""
     h = F.col
     return parsed.filter(F.col("usable")).select(
+        *extra,
         "msg_id",
         h("header.d504_01").alias("claim_id"),
         h("header.d504_02").alias("patient_id"),

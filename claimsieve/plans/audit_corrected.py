@@ -34,7 +34,7 @@ def _discharge_day_count(lines: Column, discharge: Column, policy: AuditPolicy)
     return F.size(F.filter(lines, lambda line: F.coalesce(counted(line), F.lit(False)))).cast("long")
 
 
-def _line_total(lines: Column) -> Column:
+def line_total(lines: Column) -> Column:
     wide = "decimal(38,4)"
     return F.aggregate(
         lines,
@@ -61,7 +61,7 @@ def envelope_facts(envelopes: DataFrame, keys: list[str], policy: AuditPolicy =
         discharge.alias("discharge_date"),
         F.coalesce(as_double(h("header.d504_13")) <= F.lit(policy.max_stay_days), F.lit(False)).alias("stay_ok"),
         _discharge_day_count(h("lines"), discharge, policy).alias("discharge_day_lines"),
-        _line_total(h("lines")).alias("claim_total"),
+        line_total(h("lines")).alias("claim_total"),
     )
 
 

@@ -18,7 +18,7 @@ nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions import as_amount
@@ -38,20 +38,8 @@ def parse_headers(messages: DataFrame) -> DataFrame:
     return parse_messages(messages, AUDIT_HEADER_FIELDS, [])
 
 
-def header_copy_facts(parsed: DataFrame, history: DataFrame, settlements: DataFrame,
-                      policy: AuditPolicy = AS_WRITTEN) -> DataFrame:
-    """One row per usable header copy with the patient-level rule outcomes.
-
-    ``parsed`` needs the audited header fields (see :func:`parse_headers`).
-
-    Columns: msg_id, arrival_time, claim_id, patient_id, hospital_id,
-    stay_fail, covered, paid_total, same_hospital, same_gap, cross_hospital,
-    cross_gap, flagged_settlement.
-    """
-    h = typed_headers(parsed)
-    profile = patient_profile(history, settlements).join(latest_discharge_profile(history), "patient_id", "full")
-    x = h.join(profile, "patient_id", "left")
-
+def readmission_columns(policy: AuditPolicy = AS_WRITTEN) -> list[Column]:
+    """same_hospital, same_gap, cross_hospital and cross_gap of headers joined to the discharge profile."""
     latest = F.when(F.col("hospital_id").isNotNull(),
                     F.try_element_at(F.col("latest_by_hospital"), F.col("hospital_id")))
     top = F.when(F.col("diagnosis_code").isNotNull(),
@@ -64,8 +52,30 @@ def header_copy_facts(parsed: DataFrame, history: DataFrame, settlements: DataFr
         top["second_hospital"], top["second_discharge"],
     )
     exempt_ok = F.col("exemption_code").isin(*policy.exemption_ok_codes)
+    return [
+        F.coalesce(same_gap <= limit, F.lit(False)).alias("same_hospital"),
+        same_gap.alias("same_gap"),
+        F.coalesce(exempt_ok & (cross_gap <= limit), F.lit(False)).alias("cross_hospital"),
+        cross_gap.alias("cross_gap"),
+    ]
+
+
+def header_copy_facts(parsed: DataFrame, history: DataFrame, settlements: DataFrame,
+                      policy: AuditPolicy = AS_WRITTEN, unit: tuple[str, ...] = ()) -> DataFrame:
+    """One row per usable header copy with the patient-level rule outcomes.
+
+    ``parsed`` needs the audited header fields (see :func:`parse_headers`).
+
+    Columns: those of ``unit``, msg_id, arrival_time, claim_id, patient_id, hospital_id,
+    stay_fail, covered, paid_total, same_hospital, same_gap, cross_hospital,
+    cross_gap, flagged_settlement.
+    """
+    h = typed_headers(parsed, unit)
+    profile = patient_profile(history, settlements).join(latest_discharge_profile(history), "patient_id", "full")
+    x = h.join(profile, "patient_id", "left")
     stay_ok = F.coalesce(F.col("stay_days") <= F.lit(policy.max_stay_days), F.lit(False))
     return x.select(
+        *unit,
         "msg_id",
         "arrival_time",
         "claim_id",
@@ -75,23 +85,21 @@ def header_copy_facts(parsed: DataFrame, history: DataFrame, settlements: DataFr
         (~stay_ok).alias("stay_fail"),
         ((F.col("stays") > 0) & (F.col("settlements") > 0)).alias("covered"),
         "paid_total",
-        F.coalesce(same_gap <= limit, F.lit(False)).alias("same_hospital"),
-        same_gap.alias("same_gap"),
-        F.coalesce(exempt_ok & (cross_gap <= limit), F.lit(False)).alias("cross_hospital"),
-        cross_gap.alias("cross_gap"),
+        *readmission_columns(policy),
         F.coalesce(F.col("flagged_rows") > 0, F.lit(False)).alias("flagged_settlement"),
     ).withColumn("covered", F.coalesce(F.col("covered"), F.lit(False)))
 
 
-def discharge_line_groups(parsed: DataFrame, policy: AuditPolicy = AS_WRITTEN) -> DataFrame:
+def discharge_line_groups(parsed: DataFrame, policy: AuditPolicy = AS_WRITTEN,
+                          unit: tuple[str, ...] = ()) -> DataFrame:
     """Lines of usable messages reduced to one row per (claim id, line date text).
 
-    Columns: claim_id, discharge_text (the line date text), counted (lines of
+    Columns: those of ``unit``, claim_id, discharge_text (the line date text), counted (lines of
     the counted class), amount (sum of readable amounts), lines. One pass over
     the lines serves both the discharge-day pair count and the claim totals.
     """
-    lines = line_rows(parsed, AUDIT_LINE_FIELDS, usable_only=True)
-    return lines.groupBy(F.col("d505_01").alias("claim_id"), F.col("d505_13").alias("discharge_text")).agg(
+    lines = line_rows(parsed, AUDIT_LINE_FIELDS, usable_only=True, extra=list(unit))
+    return lines.groupBy(*unit, F.col("d505_01").alias("claim_id"), F.col("d505_13").alias("discharge_text")).agg(
         F.count(F.when(F.col("e505_02") == F.lit(policy.counted_item_class), True)).alias("counted"),
         F.sum(as_amount("e505_06")).alias("amount"),
         F.count(F.lit(1)).alias("lines"),
@@ -99,9 +107,12 @@ def discharge_line_groups(parsed: DataFrame, policy: AuditPolicy = AS_WRITTEN) -
 
 
 def written_claim_facts(messages: DataFrame, history: DataFrame, settlements: DataFrame,
-                        policy: AuditPolicy = AS_WRITTEN) -> DataFrame:
+                        policy: AuditPolicy = AS_WRITTEN, unit: tuple[str, ...] = ()) -> DataFrame:
     """One row per claim id with every rule outcome and the verdict, as written.
 
+    ``unit`` names non-null columns of ``messages``, such as a batch: messages
+    that differ in them are audited apart, with one row per unit and claim id.
+
     Columns: claim_id, hospital_id (of the latest copy), copies, pair_count,
     survives, stay_fail, same_hospital, same_min_gap, cross_hospital,
     cross_min_gap, over_cap, flagged_settlement, covered, has_line,
@@ -113,23 +124,24 @@ def written_claim_facts(messages: DataFrame, history: DataFrame, settlements: Da
     copy looks that number up in its claim's line summary, so no pairs are
     formed. The summary join and the final grouping share the claim key.
     """
-    facts = header_copy_facts(parse_headers(messages), history, settlements, policy)
-    groups = discharge_line_groups(parse_messages(messages, ["d504_01"], AUDIT_LINE_FIELDS), policy)
+    keys = [*unit, "claim_id"]
+    facts = header_copy_facts(parse_headers(messages), history, settlements, policy, unit)
+    groups = discharge_line_groups(parse_messages(messages, ["d504_01"], AUDIT_LINE_FIELDS), policy, unit)
     # Per claim: counted lines by date text (only dates holding counted lines,
     # at most the claim's distinct line dates), the amount total and the line
     # count, from one pass over the lines.
     dated = F.when(F.col("discharge_text").isNotNull() & (F.col("counted") > 0),
                    F.struct("discharge_text", "counted"))
-    per_claim_lines = groups.groupBy("claim_id").agg(
+    per_claim_lines = groups.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(dated)).alias("_counted_by_date"),
         F.sum("amount").alias("total"),
         F.sum("lines").alias("lines"),
     )
-    with_lines = facts.join(per_claim_lines, "claim_id", "left")
+    with_lines = facts.join(per_claim_lines, keys, "left")
     counted = F.when(F.col("discharge_text").isNotNull(),
                      F.try_element_at(F.col("_counted_by_date"), F.col("discharge_text")))
     cov = F.col("covered")
-    x = with_lines.groupBy("claim_id").agg(
+    x = with_lines.groupBy(*keys).agg(
         F.max_by("hospital_id", F.struct("arrival_time", "msg_id")).alias("hospital_id"),
         F.count(F.lit(1)).alias("copies"),
         F.sum(F.when(~F.col("stay_fail"), F.coalesce(counted, F.lit(0))).otherwise(F.lit(0))).alias("_pairs"),
@@ -155,7 +167,7 @@ def written_claim_facts(messages: DataFrame, history: DataFrame, settlements: Da
     cap_core = F.coalesce(F.col("_max_covered_paid") + F.col("total") > cap, F.lit(False))
     flagged = has_line & (F.col("_core") | cap_core)
     return x.select(
-        "claim_id",
+        *keys,
         "hospital_id",
         "copies",
         pair_count.alias("pair_count"),

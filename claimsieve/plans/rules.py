@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from claimsieve.functions import money
 from claimsieve.operators.patients import patient_paid_totals, patients_with_history
 from claimsieve.operators.primary import claim_amount_totals
+from claimsieve.operators.readmission import latest_discharge_profile
 from claimsieve.operators.readmission import readmission_pairs as _readmission_pairs
 from claimsieve.operators.typing import typed_headers
-from claimsieve.plans.audit_written import header_copy_facts, parse_headers, written_claim_facts
+from claimsieve.plans.audit_written import parse_headers, readmission_columns, written_claim_facts
 from claimsieve.policy import AS_WRITTEN, CORRECTED, AuditPolicy
 from claimsieve.sources.messages import CLAIM_ID_ONLY, latest_envelopes, line_rows, parse_messages
 
@@ -68,21 +69,20 @@ def history_coverage(messages: DataFrame, history: DataFrame, settlements: DataF
     )
 
 
-def _written_readmission(messages: DataFrame, history: DataFrame, settlements: DataFrame, rule: str) -> DataFrame:
-    facts = header_copy_facts(parse_headers(messages), history, settlements, AS_WRITTEN)
-    gap = "same_gap" if rule == "same_hospital" else "cross_gap"
-    hits = facts.filter(F.col(rule))
+def _written_readmission(messages: DataFrame, history: DataFrame, rule: str, gap: str) -> DataFrame:
+    headers = typed_headers(parse_headers(messages)).join(latest_discharge_profile(history), "patient_id", "left")
+    hits = headers.select("claim_id", *readmission_columns(AS_WRITTEN)).filter(F.col(rule))
     return hits.groupBy("claim_id").agg(F.min(gap).cast("int").alias("min_gap_days"))
 
 
-def same_hospital_readmission(messages: DataFrame, history: DataFrame, settlements: DataFrame) -> DataFrame:
+def same_hospital_readmission(messages: DataFrame, history: DataFrame) -> DataFrame:
     """Claims readmitted to the same hospital within 7,000 days, as written (no lower bound)."""
-    return _written_readmission(messages, history, settlements, "same_hospital")
+    return _written_readmission(messages, history, "same_hospital", "same_gap")
 
 
-def cross_hospital_readmission(messages: DataFrame, history: DataFrame, settlements: DataFrame) -> DataFrame:
+def cross_hospital_readmission(messages: DataFrame, history: DataFrame) -> DataFrame:
     """Claims with the same diagnosis at another hospital within 7,000 days, unless exempt."""
-    return _written_readmission(messages, history, settlements, "cross_hospital")
+    return _written_readmission(messages, history, "cross_hospital", "cross_gap")
 
 
 def cumulative_cap(messages: DataFrame, settlements: DataFrame, policy: AuditPolicy = AS_WRITTEN) -> DataFrame:
