@@ -41,15 +41,23 @@ INLINE = frozenset(
 #: Block tags that hold no others or whose end may be left out; they never decide what a text belongs to.
 LOOSE = frozenset("p br hr li dt dd tr td th thead tbody tfoot option h1 h2 h3 h4 h5 h6 meta link input base col".split())
 ARTICLE = frozenset("article main".split())
-ARTICLE_WORDS = frozenset("articlebody main post-content entry-content article-body article-content story-body".split())
-ASIDE = frozenset("nav footer aside form button select dialog menu head iframe object figcaption".split())
-#: Words of a class, id or role that mark a part of the page as none of its article.
-ASIDE_WORDS = frozenset(
+ARTICLE_NAMES = frozenset(
+    "articlebody main main-content post-content entry-content article-body article-content story-body".split()
+)
+ASIDE = frozenset("nav footer aside form button select dialog menu head iframe object".split())
+#: Whole names in a class, id or role that mark a part of the page as none of its article. Their words alone say
+#: little: "has-sidebar" and "comments-open" stand on what surrounds the article, "article-header" on its headline.
+ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs comment comments consent"
-    " contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter"
+    " contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter"
     " notice notification pagination pager popup promo promoted related recommended reply replies search share"
-    " sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    " sharing sidebar signup social sponsor sponsored subscribe toolbar widget"
+    " ad-banner ad-container ad-slot ad-wrapper comment-body comment-form comment-list comment-respond comments-area"
+    " comments-list comments-section cookie-banner cookie-bar cookie-consent cookie-notice footer-menu main-menu main-nav"
+    " main-navigation nav-menu newsletter-signup page-footer related-articles related-posts search-form share-buttons"
+    " site-footer site-header site-nav site-navigation social-links social-share widget-area".split()
 )
+WHOLE_PAGE = frozenset("html body".split())
 #: Longest run of tokens that folds into a repeated group.
 LONGEST_GROUP = 12
 #: First step of merging a host's shapes: groups per host.
@@ -78,17 +86,59 @@ class Page:
     links: set[int] = field(default_factory=set)
 
 
-def _place(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """Token of an opened block, and whether it leaves or is the article."""
+@dataclass(eq=False)
+class Block:
+    """A block of a page. ``aside`` and ``in_article`` also hold for what is inside it."""
+
+    tag: str = ""
+    parent: Block | None = None
+    aside: bool = False  # by a tag
+    in_article: bool = False
+    article: bool = False
+    named_aside: bool = False
+    marked: bool = False  # left out for its names, unless it holds the article
+    size: int = 0
+
+
+def _open(tag: str, attributes: str, parent: Block) -> tuple[str, Block]:
+    """Token of an opened block, and the block."""
     names = [w for found in _NAMES.findall(attributes) for w in "".join(found).lower().split()] if "=" in attributes else []
-    words = {part for name in names for part in re.split(r"[-_\d]+", name)} | set(names)
-    is_aside = tag in ASIDE or bool(words & ASIDE_WORDS)
-    is_article = not is_aside and (tag in ARTICLE or bool(words & ARTICLE_WORDS))
-    return ".".join([f"<{tag}>", *sorted(re.sub(r"\d+", "0", name) for name in names)]), is_aside, is_article
+    whole = {re.sub(r"-?\d+$", "", name.replace("_", "-")) for name in names}
+    # A header inside the article is the article's own.
+    own_header = tag == "header" and parent.in_article
+    aside = parent.aside or tag in ASIDE or (tag == "header" and not own_header)
+    article = tag in ARTICLE or (tag not in WHOLE_PAGE and tag not in ASIDE and bool(whole & ARTICLE_NAMES))
+    named_aside = bool(whole & ASIDE_NAMES) or ("header" in whole and not parent.in_article)
+    # An article inside another may be a comment or an advert.
+    never = tag in WHOLE_PAGE or tag == "main" or own_header or (tag == "article" and not parent.in_article)
+    block = Block(tag, parent, aside, parent.in_article or article, article, named_aside, named_aside and not never)
+    return ".".join([f"<{tag}>", *sorted(re.sub(r"\d+", "0", name) for name in names)]), block
+
+
+def _left_out(blocks: list[Block], texts: list[tuple[Block, str]]) -> set[Block]:
+    """Blocks that are none of the article, by their names or those of a block around them."""
+    for block, text in texts:
+        block.size += len(text)
+    for block in reversed(blocks):
+        if block.parent and not block.marked:
+            block.parent.size += block.size
+    articles = [b for b in blocks if b.article and not b.aside]
+    holder = max(articles, key=lambda b: (not b.named_aside, b.size), default=None)
+    holders = set()
+    while holder:
+        holders.add(holder)
+        holder = holder.parent
+    out: set[Block] = set()
+    for block in blocks:
+        if block.parent in out or (block.marked and block not in holders):
+            out.add(block)
+    return out
 
 
 def read_page(source: str | None) -> Page:
-    page, open_blocks = Page(), []
+    page, open_blocks = Page(), [Block()]
+    blocks = list(open_blocks)
+    stands: dict[int, Block] = {}
     pieces: list[str] = []
     linked = in_link = 0
 
@@ -99,12 +149,7 @@ def read_page(source: str | None) -> Page:
             at = len(page.tokens)
             page.tokens.append(_TEXT)
             page.texts[at] = text
-            inner_article = max((i for i, (_, _, article) in enumerate(open_blocks) if article), default=-1)
-            # A header inside the article is the article's own.
-            if any(aside for i, (tag, aside, _) in enumerate(open_blocks) if tag != "header" or not 0 <= inner_article < i):
-                page.aside.add(at)
-            if inner_article >= 0:
-                page.article.add(at)
+            stands[at] = open_blocks[-1]
             if linked >= 0.8 * sum(len(p.strip()) for p in pieces):
                 page.links.add(at)
         pieces.clear()
@@ -125,19 +170,24 @@ def read_page(source: str | None) -> Page:
         close_text()
         if found[2]:
             page.tokens.append(f"</{tag}>")
-            depth = next((i for i in range(len(open_blocks) - 1, -1, -1) if open_blocks[i][0] == tag), None)
+            depth = next((i for i in range(len(open_blocks) - 1, 0, -1) if open_blocks[i].tag == tag), None)
             if depth is not None:
                 del open_blocks[depth:]
         elif tag in LOOSE:
             page.tokens.append(f"<{tag}>")
         else:
-            token, aside, article = _place(tag, found[4] or "")
+            token, block = _open(tag, found[4] or "", open_blocks[-1])
             page.tokens.append(token)
             if not (found[4] or "").endswith("/"):
-                open_blocks.append((tag, aside or tag == "header", article))
+                open_blocks.append(block)
+                blocks.append(block)
     if at < len(source):
         pieces.append(source[at:])
     close_text()
+    texts = [(block, page.texts[at]) for at, block in stands.items() if not block.aside]
+    out = _left_out(blocks, texts) if any(b.marked for b in blocks) else set()
+    page.aside = {at for at, block in stands.items() if block.aside or block in out}
+    page.article = {at for at, block in stands.items() if block.in_article}
     return page
 
 
