@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -58,8 +59,11 @@ ASIDE_NAMES = frozenset(
     " site-footer site-header site-nav site-navigation social-links social-share widget-area".split()
 )
 WHOLE_PAGE = frozenset("html body".split())
+LISTS = frozenset("ul ol".split())
 #: Longest run of tokens that folds into a repeated group.
 LONGEST_GROUP = 12
+#: Columns of a wrapper: its tokens, and what is known of each.
+WRAPPER = ("shape", "low", "high", "pages")
 #: First step of merging a host's shapes: groups per host.
 MERGE_GROUPS = 16
 
@@ -77,7 +81,7 @@ _TEXT = "#"
 
 @dataclass
 class Page:
-    """Tokens of a page; per text token also the text and where it stands."""
+    """Tokens of a page; per text token also the text and where it stands. ``links`` are those of bare lists of links."""
 
     tokens: list[str] = field(default_factory=list)
     texts: dict[int, str] = field(default_factory=dict)
@@ -98,6 +102,7 @@ class Block:
     named_aside: bool = False
     marked: bool = False  # left out for its names, unless it holds the article
     size: int = 0
+    list: Block | None = None  # the innermost around or at it
 
 
 def _open(tag: str, attributes: str, parent: Block) -> tuple[str, Block]:
@@ -112,6 +117,7 @@ def _open(tag: str, attributes: str, parent: Block) -> tuple[str, Block]:
     # An article inside another may be a comment or an advert.
     never = tag in WHOLE_PAGE or tag == "main" or own_header or (tag == "article" and not parent.in_article)
     block = Block(tag, parent, aside, parent.in_article or article, article, named_aside, named_aside and not never)
+    block.list = block if tag in LISTS else parent.list
     return ".".join([f"<{tag}>", *sorted(re.sub(r"\d+", "0", name) for name in names)]), block
 
 
@@ -188,6 +194,8 @@ def read_page(source: str | None) -> Page:
     out = _left_out(blocks, texts) if any(b.marked for b in blocks) else set()
     page.aside = {at for at, block in stands.items() if block.aside or block in out}
     page.article = {at for at, block in stands.items() if block.in_article}
+    more_than_links = {block.list for at, block in stands.items() if at not in page.links}
+    page.links = {at for at in page.links if stands[at].list and stands[at].list not in more_than_links}
     return page
 
 
@@ -200,6 +208,7 @@ class Node:
     optional: bool = False
     low: int = 0
     high: int = 0
+    pages: int = 0  # different pages that surely have it
 
     def __str__(self) -> str:
         return self.token + "+" * self.repeated + "?" * self.optional
@@ -233,66 +242,72 @@ def merge(wrapper: list[Node], other: list[Node]) -> list[Node]:
     for kind, a, a_end, b, b_end in steps:
         if kind == "equal":
             for x, y in zip(wrapper[a:a_end], other[b:b_end]):
-                low, high = min(x.low, y.low), max(x.high, y.high)
-                result.append(Node(x.token, x.repeated or y.repeated, x.optional or y.optional, low, high))
+                low, high, pages = min(x.low, y.low), max(x.high, y.high), x.pages + y.pages
+                result.append(Node(x.token, x.repeated or y.repeated, x.optional or y.optional, low, high, pages))
             continue
         for run in (wrapper[a:a_end], other[b:b_end]):
             before = result[-len(run) :] if run else []
             if run and [n.token for n in before] == [n.token for n in run]:  # once more what came before
                 for x, y in zip(before, run):
                     x.repeated, x.low, x.high = True, min(x.low, y.low), max(x.high, y.high)
+                    x.pages = max(x.pages, y.pages)  # both may count the same pages
             else:
-                result += [Node(n.token, n.repeated, True, n.low, n.high) for n in run]
+                result += [Node(n.token, n.repeated, True, n.low, n.high, n.pages) for n in run]
     return result
 
 
-def _outline(source: str | None) -> tuple[str, list[int]]:
-    """A page's folded shape, and the hash of the text at each place of it (0 for a tag, or texts that differ)."""
+def _outline(source: str | None) -> tuple[str, list[int], int]:
+    """A page's folded shape, the hash of the text at each place of it (0 for a tag, or texts that differ), and of all."""
     page = read_page(source)
     shape, where = fold(page.tokens)
     hashes: list[set[int]] = [set() for _ in shape]
     for at, text in page.texts.items():
         hashes[where[at]].add(crc32(text.encode()) + 1)
-    return "\n".join(map(str, shape)), [found.pop() if len(found) == 1 else 0 for found in hashes]
+    whole = crc32("\n".join(page.texts.values()).encode())
+    return "\n".join(map(str, shape)), [found.pop() if len(found) == 1 else 0 for found in hashes], whole
 
 
-def _nodes(shape: str, low: list[int], high: list[int]) -> list[Node]:
+def _nodes(shape: str, low: Sequence[int], high: Sequence[int], pages: Sequence[int]) -> list[Node]:
     nodes = []
-    for token, least, most in zip(shape.split("\n"), low, high):
+    for token, least, most, count in zip(shape.split("\n"), low, high, pages):
         bare = token.rstrip("?").rstrip("+")
-        nodes.append(Node(bare, "+" in token[len(bare) :], token.endswith("?"), least, most))
+        nodes.append(Node(bare, "+" in token[len(bare) :], token.endswith("?"), least, most, count))
     return nodes
 
 
 def _merge_shapes(shapes: pa.Table) -> pa.Table:
     """One wrapper from the wrappers or shapes of a group, in a fixed order."""
     rows = sorted(shapes.to_pylist(), key=lambda r: (len(r["shape"]), r["shape"]))
-    wrapper = _nodes(rows[0]["shape"], rows[0]["low"], rows[0]["high"])
+    wrapper = _nodes(*(rows[0][name] for name in WRAPPER))
     for row in rows[1:]:
-        wrapper = merge(wrapper, _nodes(row["shape"], row["low"], row["high"]))
-    merged = rows[0] | {
-        "shape": "\n".join(map(str, wrapper)), "low": [n.low for n in wrapper], "high": [n.high for n in wrapper]
-    }
+        wrapper = merge(wrapper, _nodes(*(row[name] for name in WRAPPER)))
+    merged = rows[0] | {"shape": "\n".join(map(str, wrapper))}
+    merged |= {name: [getattr(n, name) for n in wrapper] for name in WRAPPER[1:]}
     return pa.Table.from_pylist([merged], schema=shapes.schema)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One wrapper per host from all its pages: ``host, shape, low, high``. ``pages`` has ``host, html``."""
+    """One wrapper per host from all its pages: ``host, shape, low, high, pages``. ``pages`` has ``host, html``."""
 
-    @F.arrow_udf("shape string, texts array<bigint>")
+    @F.arrow_udf("shape string, texts array<bigint>, whole bigint")
     def outline(sources: pa.Array) -> pa.Array:
-        shapes, texts = zip(*map(_outline, sources.to_pylist())) if len(sources) else ((), ())
-        kinds = [pa.array(shapes, pa.string()), pa.array(texts, pa.list_(pa.int64()))]
-        return pa.StructArray.from_arrays(kinds, names=["shape", "texts"])
+        shapes, texts, whole = zip(*map(_outline, sources.to_pylist())) if len(sources) else ((), (), ())
+        kinds = [pa.array(shapes, pa.string()), pa.array(texts, pa.list_(pa.int64())), pa.array(whole, pa.int64())]
+        return pa.StructArray.from_arrays(kinds, names=["shape", "texts", "whole"])
 
     outlined = pages.select("host", outline(F.col("html")).alias("o"))
+    part = F.pmod(F.xxhash64("shape"), F.lit(MERGE_GROUPS)).alias("part")
     shapes = (
-        outlined.select("host", "o.shape", F.posexplode("o.texts").alias("place", "text"))
+        outlined.select("host", "o.shape", "o.texts", "o.whole")
+        .distinct()  # copies of a page say nothing about what pages share
+        # An inner explode would filter on the outlines first, and so compute them twice.
+        .select("host", "shape", F.posexplode_outer("texts").alias("place", "text"))
+        .where("place is not null")
         .groupBy("host", "shape", "place")
-        .agg(F.min("text").alias("low"), F.max("text").alias("high"))
+        .agg(F.min("text").alias("low"), F.max("text").alias("high"), F.count("*").alias("pages"))
         .groupBy("host", "shape")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "low", "high"))).alias("places"))
-        .select("host", F.pmod(F.xxhash64("shape"), F.lit(MERGE_GROUPS)).alias("part"), "shape", "places.low", "places.high")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "low", "high", "pages"))).alias("places"))
+        .select("host", part, "shape", "places.low", "places.high", "places.pages")
     )
     parts = shapes.groupBy("host", "part").applyInArrow(_merge_shapes, shapes.schema)
     return parts.groupBy("host").applyInArrow(_merge_shapes, shapes.schema).drop("part")
@@ -301,14 +316,14 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 class Wrapper:
     """A host's wrapper, ready to tell template texts of its pages."""
 
-    def __init__(self, shape: str, low: tuple[int, ...], high: tuple[int, ...]):
-        self._nodes = _nodes(shape, low, high)
+    def __init__(self, shape: str, low: tuple[int, ...], high: tuple[int, ...], pages: tuple[int, ...]):
+        self._nodes = _nodes(shape, low, high, pages)
         self._tokens = [n.token for n in self._nodes]
         self._varies = any(n.token == _TEXT and n.low != n.high for n in self._nodes)
         self._known: dict[str, list[bool]] = {}
 
     def template_places(self, shape: list[Node]) -> list[bool]:
-        """For each place of a page's shape, whether the host always has the same text there."""
+        """For each place of a page's shape, whether several pages of the host have a text there, always the same."""
         key = "\n".join(n.token for n in shape)
         if key not in self._known:
             fixed = [False] * len(shape)
@@ -316,7 +331,7 @@ class Wrapper:
             for a, b, size in matcher.get_matching_blocks() if self._varies else ():
                 for i in range(size):
                     node = self._nodes[a + i]
-                    fixed[b + i] = node.token == _TEXT and node.low == node.high > 0
+                    fixed[b + i] = node.token == _TEXT and node.low == node.high > 0 and node.pages > 1
             if len(self._known) > 1_000:
                 self._known.clear()
             self._known[key] = fixed
@@ -324,8 +339,8 @@ class Wrapper:
 
 
 @lru_cache(maxsize=256)
-def _wrapper(shape: str, low: tuple[int, ...], high: tuple[int, ...]) -> Wrapper:
-    return Wrapper(shape, low, high)
+def _wrapper(shape: str, low: tuple[int, ...], high: tuple[int, ...], pages: tuple[int, ...]) -> Wrapper:
+    return Wrapper(shape, low, high, pages)
 
 
 def main_text(source: str | None, wrapper: Wrapper | None) -> str:
@@ -350,13 +365,13 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     wrappers = wrappers.select(*[F.col(name).alias(f"_{name}") for name in wrappers.columns])
 
     @F.arrow_udf("string")
-    def extract(sources: pa.Array, shapes: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Array:
-        rows = zip(sources.to_pylist(), shapes.to_pylist(), lows.to_pylist(), highs.to_pylist())
+    def extract(sources: pa.Array, shapes: pa.Array, lows: pa.Array, highs: pa.Array, counts: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in (sources, shapes, lows, highs, counts)))
         return pa.array(
-            [main_text(s, _wrapper(shape, tuple(low), tuple(high)) if shape else None) for s, shape, low, high in rows],
+            [main_text(s, _wrapper(shape, *map(tuple, known)) if shape else None) for s, shape, *known in rows],
             pa.string(),
         )
 
-    text = extract(F.col(html_col), F.col("_shape"), F.col("_low"), F.col("_high"))
+    text = extract(F.col(html_col), *[F.col(f"_{name}") for name in WRAPPER])
     columns = [c for c in pages.columns if c != "text"]
     return pages.join(wrappers, hosts == F.col("_host"), "left").select(*columns, text.alias("text"))
