@@ -6,8 +6,10 @@ signed axis it lies nearest to. A query looks into the axes nearest to itself
 in every table and scores what it finds there exactly, in double precision.
 
 Every row is indexed. To find the largest inner product for vectors of any
-length, rows get one more component that brings them all to the same length.
-A pair that meets in several tables is scored only in the first. A bucket, or
+length, rows get one more component that brings all rows of similar length, a
+band, to the same length. In a band of few rows even the best may point far
+away from a query, so every query is compared with all of them. A query that
+still finds too few rows is compared with all rows. A pair that meets in several tables is scored only in the first. A bucket, or
 its queries, of any size is dealt out in blocks.
 
 Null, zero and non-finite vectors take no part, nor do rows with a null id or
@@ -34,6 +36,11 @@ TABLES, PROBES = 8, 12
 #: Rotated coordinates that compete; each has two signed axes.
 WIDTH = 32
 AXES = 2 * WIDTH
+#: Bands of row lengths from one length to its double.
+BANDS = 4
+#: Bands of no more rows are not hashed. They stand in one more bucket, which all queries look into.
+SMALL_BAND = BLOCK_ROWS
+OPEN_BUCKET = TABLES * AXES
 
 
 @lru_cache(maxsize=TABLES * 2)
@@ -62,21 +69,21 @@ def _axes(vectors: np.ndarray, table: int, most: int) -> np.ndarray:
     return np.argsort(np.concatenate((-turned, turned), axis=1), axis=1, kind="stable")[:, :most]
 
 
-def _axis_column(vector: Column, most: int, longest: float | None) -> Column:
-    """Signed axes per table, as one flat array; rows are padded to ``longest``, queries are not."""
+def _axis_column(vector: Column, most: int, longest: Column) -> Column:
+    """Signed axes per table, as one flat array; vectors shorter than ``longest`` are padded to it."""
 
     @F.arrow_udf("array<int>")
-    def run(vectors: pa.Array) -> pa.Array:
+    def run(vectors: pa.Array, lengths: pa.Array) -> pa.Array:
         matrix = as_matrix(vectors)
         if not len(matrix):
             return pa.array([], pa.list_(pa.int32()))
-        rest = 0.0 if longest is None else np.sqrt(np.maximum(longest**2 - (matrix**2).sum(1), 0.0))
-        matrix = np.column_stack((matrix, np.broadcast_to(rest, len(matrix))))
+        rest = np.sqrt(np.maximum(lengths.to_numpy(zero_copy_only=False) ** 2 - (matrix**2).sum(1), 0.0))
+        matrix = np.column_stack((matrix, rest))
         axes = np.concatenate([_axes(matrix, table, most) for table in range(TABLES)], axis=1)
         offsets = np.arange(len(matrix) + 1) * axes.shape[1]
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(axes.ravel(), pa.int32()))
 
-    return run(vector)
+    return run(vector, longest)
 
 
 def _search(rows: pa.Table, queries: pa.Table) -> pa.Table:
@@ -93,7 +100,7 @@ def _search(rows: pa.Table, queries: pa.Table) -> pa.Table:
         table = rows["bucket"][0].as_py() // AXES
         row_axes = as_matrix(rows["axes"]).astype(np.int64)
         probes = as_matrix(queries["axes"]).astype(np.int64).reshape(len(q), TABLES, PROBES)
-        for earlier in range(table):
+        for earlier in range(table if table < TABLES else 0):
             looked = np.zeros((len(q), AXES), bool)
             np.put_along_axis(looked, probes[:, earlier], True, axis=1)
             scores[looked[:, row_axes[:, earlier]]] = -np.inf
@@ -102,6 +109,32 @@ def _search(rows: pa.Table, queries: pa.Table) -> pa.Table:
     return pa.table(found, pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
 
 
+def _compare(rows: DataFrame, queries: DataFrame) -> DataFrame:
+    """Best rows of every block for the queries in the same bucket. Both have ``buckets``, and each pair is scored once."""
+    rows, queries = (df.withColumn("bucket", F.explode("buckets")).drop("buckets") for df in (rows, queries))
+    # At most one line per bucket.
+    row_blocks = rows.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("row_blocks"))
+    query_blocks = queries.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("query_blocks"))
+    grid = F.broadcast(stage(row_blocks.join(query_blocks, "bucket"), "grid"))
+
+    cell = ["bucket", "row_block", "query_block"]
+    left = (
+        rows.join(grid, "bucket")
+        .withColumn("row_block", block_of(F.col("vec_id"), F.col("row_blocks")))
+        .withColumn("query_block", every(F.col("query_blocks")))
+        .select(*cell, "vec_id", "vector", "axes")
+    )
+    right = (
+        queries.join(grid, "bucket")
+        .withColumn("query_block", block_of(F.col("query_id"), F.col("query_blocks")))
+        .withColumn("row_block", every(F.col("row_blocks")))
+        .select(*cell, "query_id", "vector", "axes")
+    )
+    return left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(
+        _search, "query_id bigint, vec_id bigint, score double"
+    )
+
+
 def nearest(rows: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The nearest rows found for each query: ``query_id, rank, vec_id, score``, nearest first.
 
@@ -114,38 +147,29 @@ def nearest(rows: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_
             F.col(name).isNotNull() & complete(vector) & F.exists(vector, lambda x: x != 0)
         )
 
-    kept = usable(rows, "vec_id")
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    size, longest = kept.agg(F.max(F.size("vector")), F.sqrt(F.max(square))).first()
-    whole = F.size("vector") == F.lit(size or 0)
-
-    def filed(df: DataFrame, most: int, padded_to: float | None) -> DataFrame:
-        own = stage(df.where(whole).withColumn("axes", _axis_column(F.col("vector"), most, padded_to)), "filed")
-        place, axis = F.posexplode("axes").alias("place", "axis"), F.col("axis")
-        spread = own.select("*", place)
-        return spread.withColumn("bucket", F.floor(F.col("place") / most).cast("int") * AXES + axis).drop("place", "axis")
-
-    filed_rows = filed(kept, 1, longest)
-    probes = filed(usable(queries, "query_id"), PROBES, None)
-    # At most one line per signed axis of each table.
-    row_blocks = filed_rows.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("row_blocks"))
-    probe_blocks = probes.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("probe_blocks"))
-    grid = F.broadcast(stage(row_blocks.join(probe_blocks, "bucket"), "grid"))
-
-    cell = ["bucket", "row_block", "probe_block"]
-    left = (
-        filed_rows.join(grid, "bucket")
-        .withColumn("row_block", block_of(F.col("vec_id"), F.col("row_blocks")))
-        .withColumn("probe_block", every(F.col("probe_blocks")))
-        .select(*cell, "vec_id", "vector", "axes")
-    )
-    right = (
-        probes.join(grid, "bucket")
-        .withColumn("probe_block", block_of(F.col("query_id"), F.col("probe_blocks")))
-        .withColumn("row_block", every(F.col("row_blocks")))
-        .select(*cell, "query_id", "vector", "axes")
-    )
-    found = left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(
-        _search, "query_id bigint, vec_id bigint, score double"
-    )
-    return ranked(found, NEIGHBOURS)
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    # Squares of the smallest numbers vanish; such rows share a band.
+    band = F.coalesce(F.round(F.log2(length) * BANDS), F.lit(float("-inf")))
+    kept = usable(rows, "vec_id").withColumn("band", band)
+    size = kept.agg(F.max(F.size("vector"))).first()[0] or 0
+    whole = F.size("vector") == size
+    bands = kept.where(whole).groupBy("band").agg(F.max(length).alias("longest"), F.count("*").alias("band_rows"))
+    banded = kept.where(whole).join(F.broadcast(stage(bands, "bands")), "band")
+
+    def buckets(most: int) -> Column:
+        return F.transform("axes", lambda axis, place: F.floor(place / most).cast("int") * AXES + axis)
+
+    open_bucket = F.array(F.lit(OPEN_BUCKET))
+    filed = stage(banded.withColumn("axes", _axis_column(F.col("vector"), 1, F.col("longest"))), "filed")
+    asked = usable(queries, "query_id").where(whole)
+    asked = stage(asked.withColumn("axes", _axis_column(F.col("vector"), PROBES, F.lit(0.0))), "asked")
+
+    own_buckets = F.when(F.col("band_rows") <= SMALL_BAND, open_bucket).otherwise(buckets(1))
+    found = _compare(filed.withColumn("buckets", own_buckets), asked.withColumn("buckets", F.concat(buckets(PROBES), open_bucket)))
+    found = stage(ranked(found, NEIGHBOURS), "found")
+    served = found.where(F.col("rank") == NEIGHBOURS).select("query_id")
+    short = asked.join(served, "query_id", "left_anti")
+    if short.isEmpty():
+        return found
+    again = _compare(filed.withColumn("buckets", open_bucket), short.withColumn("buckets", open_bucket))
+    return found.join(served, "query_id", "left_semi").unionByName(ranked(again, NEIGHBOURS))

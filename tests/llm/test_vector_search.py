@@ -47,6 +47,26 @@ def test_neighbours_are_found_with_exact_scores_and_ties_by_id(spark):
     assert hits >= 0.9 * sum(map(len, want.values()))
 
 
+def test_a_few_long_vectors_hide_no_others(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, (rng.normal(size=12) * (1_000 if i % 1_000 == 1 else 1)).tolist()) for i in range(6_000)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = by_query(neighbours.nearest(df, df.where("vec_id % 60 = 0")))
+    want = expected(rows, [r for r in rows if r[0] % 60 == 0], neighbours.NEIGHBOURS)
+    assert {i: len(found) for i, found in got.items()} == dict.fromkeys(want, neighbours.NEIGHBOURS)
+    assert sum(len(set(got[i]) & set(want[i])) for i in want) >= 0.9 * sum(map(len, want.values()))
+
+
+def test_every_query_finds_enough_rows(spark):
+    rng = np.random.default_rng(6)
+    common = rng.normal(size=12).tolist()
+    rows = [(i, common) for i in range(3_000)]
+    asked = [(10_000 + i, rng.normal(size=12).tolist()) for i in range(40)]
+    few, many, queries = (spark.createDataFrame(r, "vec_id long, embedding array<double>") for r in (asked[:15], rows, asked))
+    assert by_query(neighbours.nearest(few, few)) == expected(asked[:15], asked[:15], neighbours.NEIGHBOURS)
+    assert by_query(neighbours.nearest(many, queries)) == expected(rows, asked, neighbours.NEIGHBOURS)
+
+
 def test_fewer_rows_than_wanted(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1])], "vec_id long, embedding array<float>")
     got = by_query(neighbours.nearest(df, df))
