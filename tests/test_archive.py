@@ -56,6 +56,17 @@ def test_compaction_keeps_every_record(spark, scratch_dir):
     assert os.path.isdir(f"{scratch_dir}/retired")
 
 
+def test_compaction_is_written_by_several_tasks(spark, scratch_dir):
+    # Made-up records.
+    rows = spark.range(50_000).selectExpr(
+        "concat('staging/n0/adopt/', id % 9, '.txt') file_path", "id line_no", "concat('r', id) record", "timestamp'2020-01-01' file_time"
+    )
+    staging = rows.select(*[rows[f.name].cast(f.dataType) for f in ARCHIVE_STAGING_SCHEMA])
+    assert archive_compaction(spark, staging, scratch_dir).count() == 50_000
+    tasks = {os.path.basename(path).split("-")[1] for path in glob.glob(f"{scratch_dir}/compacted/verdict=*/part-*")}
+    assert len(tasks) >= 3
+
+
 def test_distinct_lines(spark, scratch_dir):
     st = _staging(spark)
     got = sorted(r.line for r in distinct_lines(spark, st, scratch_dir).collect())
