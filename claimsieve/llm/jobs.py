@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from claimsieve.llm import (
     bpe,
     chat,
+    hard_negatives,
     html_wrappers,
     language_id,
     mixing,
     neighbours,
     ngram_join,
     secret_scan,
+    simhash,
     token_counts,
     top_scores,
     vectors,
+    whitening,
 )
 from claimsieve.llm.tables import text_batches
 from claimsieve.session import new_work_dir
@@ -43,6 +46,13 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumnRenamed("id", "doc_id")
 
 
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint of every document and its component of near copies."""
+    found = simhash.near_copies(_texts(spark, root))
+    digits = F.lower(F.lpad(F.hex("print"), 16, "0"))
+    return found.select(F.col("id").alias("doc_id"), digits.alias("fingerprint"), F.col("component").alias("component_id"))
+
+
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     vocabulary = bpe.read_vocabulary(_tokenizer_file("byte_bpe_50k.tiktoken"))
@@ -129,6 +139,26 @@ def embedding_top_scores(spark: SparkSession, root: str) -> DataFrame:
     return top_scores.highest(rows, rows.where(F.col("vec_id") % 50 == 0), 5)
 
 
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings on their eight leading components, from entries in 1024ths that are counted from -100,000."""
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024) + 100_000)
+    finite = vectors.complete(F.col("embedding"))
+    rows = read_table(spark, root, "embeddings").where(finite).select("vec_id", scaled.alias("embedding"))
+    return whitening.whiten(rows)
+
+
+def embedding_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, scored in 256ths of a component.
+
+    Every seventh row counts under the next of the ten labels, as if it had been labelled wrongly.
+    """
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, root, "embeddings").where(vectors.complete(F.col("embedding")))
+    rows = rows.select("vec_id", scaled.alias("embedding"), label.alias("label"))
+    return hard_negatives.mine(rows, rows.where(F.col("vec_id") % 100 == 0))
+
+
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     found = html_wrappers.extract_text(_texts(spark, root, "pages"))

@@ -19,6 +19,11 @@ def complete(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & finite, F.lit(False))
 
 
+def fits(vector: Column, largest: int) -> Column:
+    """Whether a vector has entries and all of them are integers of no more than ``largest`` either way."""
+    return F.coalesce((F.size(vector) > 0) & F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) <= largest)), F.lit(False))
+
+
 def as_matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Vectors of equal length as the rows of a matrix of doubles."""
     if isinstance(vectors, pa.ChunkedArray):
