@@ -11,6 +11,11 @@ fingerprints are divided by their next bits, whatever share of all texts one
 node may hold. Each pair left is small and walked to its end in one task, which
 returns links enough to connect what belongs together, not every pair of it.
 
+A pair of nodes that already differ in as many bits as a link may can hold only
+links between fingerprints whose other bits are equal. There are many such
+pairs, so they are not walked one by one: fingerprints are grouped once by those
+other bits, and each group is walked over the bits above.
+
 Texts with equal fingerprints are joined once. Texts that are null or have no
 word have the fingerprint zero and are linked like any other. A row without an
 id gets the component of its fingerprint, which it never names or extends.
@@ -38,9 +43,11 @@ MOST_BITS = 2
 SHINGLE_WORDS = 3
 #: Seed of the shingle hashes, the one that Spark's own xxhash64 uses.
 SEED = 42
-#: Fingerprints that one task joins at a time, and bits by which larger node pairs are divided.
-PAIR_ROWS = 65_536
+#: Fingerprints that are joined at a time, and bits by which larger node pairs are divided.
+PAIR_ROWS = 8_192
 STEP_BITS = 2
+#: Levels at which spent node pairs are left to groups of equal other bits. No group has more than 2 to this power rows.
+SHARED_BITS = 16
 #: Node pairs held at a time while a task walks the trie, and bytes of a text that are read at a time.
 HELD_PAIRS = 1_000_000
 TEXT_BYTES = 1_000_000
@@ -99,16 +106,14 @@ def _node_bounds(prints: np.ndarray) -> list[np.ndarray]:
     return [np.flatnonzero(shared < level) for level in range(BITS + 1)]
 
 
-def _links(prints: np.ndarray, level: int, whole: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places of linked fingerprints among sorted different ones, by a walk from the node pairs at ``level``.
+def _links(
+    prints: np.ndarray, bounds: list[np.ndarray], level: int, left: np.ndarray, right: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of linked fingerprints among sorted different ones, by a walk from node pairs at ``level``.
 
-    With ``whole``, all of them share their first ``level`` bits; otherwise they
-    form two nodes there, and only links between the two are wanted. A node is
-    named by the place of its first fingerprint.
+    ``bounds`` are those of :func:`_node_bounds`. A node is named by the place of its first fingerprint.
     """
-    bounds = _node_bounds(prints)
-    left, right = bounds[level][:1], bounds[level][:1] if whole else bounds[level][1:2]
-    above = np.bitwise_count((prints[left] ^ prints[right]) >> np.uint64(BITS - level)) if not whole else np.zeros(1)
+    above = np.bitwise_count((prints[left] ^ prints[right]) >> np.uint64(BITS - level)) if level else np.zeros(len(left))
     held = [(level, left, right, above.astype(np.int8))]
     while held:
         level, left, right, differ = held.pop()
@@ -166,15 +171,36 @@ def _connect(names: np.ndarray, links: Iterator[tuple[np.ndarray, np.ndarray]])
     return names[order[root[rank]]]
 
 
+def _joined(rows: pa.Table, level: int, same: bool) -> pa.Table:
+    """Links enough to connect the fingerprints of a table (``print, id``): ``a, b``.
+
+    Nodes at ``level`` are walked each with itself, or where they are not the ``same``, the only two with one another.
+    """
+    order = np.argsort(rows["print"].to_numpy().view(np.uint64))
+    prints, names = rows["print"].to_numpy().view(np.uint64)[order], rows["id"].to_numpy()[order]
+    bounds = _node_bounds(prints)
+    starts, ends = bounds[level][:-1], bounds[level][1:]
+    several = starts[ends - starts > 1]
+    left, right = (several, several) if same else (starts[:1], starts[1:])
+    roots = _connect(names, _links(prints, bounds, level, left, right))
+    linked = roots != names
+    return pa.table({"a": names[linked], "b": roots[linked]}, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+
+
 def _join_pair(rows: pa.Table) -> pa.Table:
-    """Links enough to connect the fingerprints of one node pair: ``a, b``."""
-    prints = rows["print"].to_numpy().view(np.uint64)
-    names = rows["id"].to_numpy()
-    order = np.argsort(prints)
-    level = rows["level"][0].as_py()
-    roots = _connect(names[order], _links(prints[order], level, rows["left"][0] == rows["right"][0]))
-    linked = roots != names[order]
-    return pa.table({"a": names[order][linked], "b": roots[linked]}, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+    return _joined(rows, rows["level"][0].as_py(), rows["left"][0] == rows["right"][0])
+
+
+def _links_of_equal_rests(prints: DataFrame, level: int) -> DataFrame:
+    """Links between fingerprints that differ in their first ``level`` bits only: ``a, b``."""
+    rest = F.shiftleft("print", level)
+    turned = prints.select((rest.bitwiseOR(_node(F.lit(level)))).alias("print"), "id", F.xxhash64(rest).alias("part"))
+    parts = prints.count() // PAIR_ROWS + 1
+
+    def join(rows: pa.Table) -> pa.Table:
+        return _joined(rows, BITS - level, same=True)
+
+    return turned.withColumn("part", F.pmod("part", F.lit(parts))).groupBy("part").applyInArrow(join, "a bigint, b bigint")
 
 
 def _node(level: Column) -> Column:
@@ -183,7 +209,10 @@ def _node(level: Column) -> Column:
 
 
 def _node_pairs(prints: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Pairs of trie nodes (``level, left, right``) that can hold links, each of a bounded size, and their levels."""
+    """Pairs of trie nodes (``level, left, right``), each of a bounded size, and their levels.
+
+    They hold all links but some between fingerprints that differ in no bit below the last level or ``SHARED_BITS``.
+    """
     pairs = prints.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("left"), F.lit(0).cast("bigint").alias("right"))
     same = F.col("left") == F.col("right")
     ended, levels = [], []
@@ -203,7 +232,8 @@ def _node_pairs(prints: DataFrame) -> tuple[DataFrame, list[int]]:
         for side in ("left", "right"):
             child = F.shiftleft(side, STEP_BITS).bitwiseOR(F.col("below"))
             pairs = pairs.withColumn("below", below).withColumn(side, child)
-        near = F.bit_count(F.col("left").bitwiseXOR(F.col("right"))) <= MOST_BITS
+        most = MOST_BITS - 1 if level + STEP_BITS <= SHARED_BITS else MOST_BITS
+        near = F.bit_count(F.col("left").bitwiseXOR(F.col("right"))) <= most
         pairs = pairs.where(near & (~F.col("same") | (F.col("left") <= F.col("right"))))
         pairs = pairs.select("left", "right")
     return reduce(DataFrame.unionByName, ended), levels
@@ -224,6 +254,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         .groupBy("level", "left", "right")
         .applyInArrow(_join_pair, "a bigint, b bigint")
     )
+    if levels[-1]:
+        links = links.unionByName(_links_of_equal_rests(joined, min(levels[-1], SHARED_BITS)))
     components = connected_components(links).withColumnRenamed("node", "id")
     named = first.join(components, "id", "left").select("print", F.coalesce("component", "id").alias("component"))
     return prints.join(named, "print", "left").select("id", "print", "component")
