@@ -6,9 +6,7 @@ Neither test pairs every claim with every stay:
 
 * With no lower bound (as written), a stay qualifies when its discharge is
   on or after ``admit - limit``, so only the latest discharge per (patient,
-  hospital) matters. The cross-hospital test needs the latest discharge at a
-  hospital *other* than the claim's, which the two latest hospitals per
-  (patient, diagnosis) always contain.
+  hospital, diagnosis) matters.
 * With a bounded window of ``lo..hi`` days (corrected), each claim is expanded
   into its ``hi - lo + 1`` candidate discharge dates and equi-joined to the
   stays indexed by (patient, discharge date), one row per (hospital,
@@ -20,76 +18,31 @@ Stays whose patient, hospital or discharge date is missing never match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.operators.typing import typed_history
 
 
-def latest_discharge_by_hospital(history: DataFrame) -> DataFrame:
-    """patient_id, hospital_id, latest_discharge (one row per pair)."""
-    t = typed_history(history)
-    return (
-        t.filter(F.col("patient_id").isNotNull() & F.col("hospital_id").isNotNull())
-        .groupBy("patient_id", "hospital_id")
-        .agg(F.max("discharge_date").alias("latest_discharge"))
-    )
-
-
-def latest_discharge_two_hospitals(history: DataFrame) -> DataFrame:
-    """patient_id, diagnosis_code, first/second hospital and their latest discharges.
+def latest_discharge_profile(history: DataFrame) -> DataFrame:
+    """patient_id, stays (history rows) and recent: the latest discharge per hospital and diagnosis.
 
-    ``first_hospital`` has the latest discharge for the (patient, diagnosis);
-    ``second_hospital`` has the latest among the remaining hospitals. The
-    window runs over rows already reduced to one per hospital, so a group
-    never holds more rows than there are hospitals.
+    One row per patient from one pass over the history. ``recent`` is built from
+    rows already reduced to one per hospital and diagnosis, so its length is
+    bounded by those domains, not by the patient's number of stays.
     """
-    t = typed_history(history).filter(
-        F.col("patient_id").isNotNull()
-        & F.col("hospital_id").isNotNull()
-        & F.col("diagnosis_code").isNotNull()
-        & F.col("discharge_date").isNotNull()
-    )
-    per_hospital = t.groupBy("patient_id", "diagnosis_code", "hospital_id").agg(
-        F.max("discharge_date").alias("latest_discharge")
-    )
-    w = Window.partitionBy("patient_id", "diagnosis_code").orderBy(F.col("latest_discharge").desc(), F.col("hospital_id"))
-    ranked = per_hospital.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= 2)
-    return ranked.groupBy("patient_id", "diagnosis_code").agg(
-        F.max(F.when(F.col("_rank") == 1, F.col("hospital_id"))).alias("first_hospital"),
-        F.max(F.when(F.col("_rank") == 1, F.col("latest_discharge"))).alias("first_discharge"),
-        F.max(F.when(F.col("_rank") == 2, F.col("hospital_id"))).alias("second_hospital"),
-        F.max(F.when(F.col("_rank") == 2, F.col("latest_discharge"))).alias("second_discharge"),
-    )
+    t = typed_history(history).filter(F.col("patient_id").isNotNull())
+    reduced = t.groupBy("patient_id", "hospital_id", "diagnosis_code").agg(
+        F.max("discharge_date").alias("discharge_date"), F.count(F.lit(1)).alias("rows"))
+    entry = F.struct("hospital_id", "diagnosis_code", "discharge_date")
+    return reduced.groupBy("patient_id").agg(F.sum("rows").alias("stays"), F.collect_list(entry).alias("recent"))
 
 
-def latest_discharge_profile(history: DataFrame) -> DataFrame:
-    """One row per patient: the latest discharge per hospital and the two latest hospitals per diagnosis.
-
-    ``latest_by_hospital`` maps hospital id to its latest discharge;
-    ``top_by_diagnosis`` maps diagnosis code to (first_hospital,
-    first_discharge, second_hospital, second_discharge). Both maps are built
-    from rows already reduced to one per hospital or diagnosis, so their size
-    is bounded by the hospital and diagnosis domains, not by the patient's
-    number of stays. Keyed by patient alone, they let claims pick up every
-    readmission fact with a single join.
-    """
-    by_hospital = latest_discharge_by_hospital(history).filter(F.col("latest_discharge").isNotNull())
-    hosp = by_hospital.groupBy("patient_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("hospital_id", "latest_discharge"))).alias("latest_by_hospital"))
-    top = latest_discharge_two_hospitals(history)
-    entry = F.struct("diagnosis_code", F.struct("first_hospital", "first_discharge", "second_hospital",
-                                                "second_discharge"))
-    diag = top.groupBy("patient_id").agg(F.map_from_entries(F.collect_list(entry)).alias("top_by_diagnosis"))
-    return hosp.join(diag, "patient_id", "full")
-
-
-def other_hospital_gap(admit, hospital, first_h, first_d, second_h, second_d):
-    """Smallest gap to a stay at a hospital other than ``hospital`` (NULL if none)."""
-    return (
-        F.when(first_h != hospital, F.datediff(admit, first_d))
-        .when(second_h.isNotNull() & (second_h != hospital), F.datediff(admit, second_d))
-    )
+def latest_discharge(matches: Callable[[Column], Column]) -> Column:
+    """The latest discharge among the ``recent`` stays that match; NULL if none does."""
+    return F.array_max(F.transform(F.filter("recent", matches), lambda stay: stay["discharge_date"]))
 
 
 def stay_index(history: DataFrame) -> DataFrame:

@@ -1,19 +1,21 @@
 """The claim audit exactly as the original rules are written.
 
 One batch is audited at once. Headers are the usable messages (copies
-included) and lines are their charge lines. A claim id passes the primary
+included); lines are those of every message that parses, also of one without a
+claim id, and belong to the claim they name. A claim id passes the primary
 audit when its discharge-day pair count is 1 to 15; it is flagged when one
 of its header copies is *covered* (the claim has a line and the copy's
 patient has both a stay and a settlement) and meets one of the four
 secondary rules. Verdicts are per claim id.
 
-Plan: every rule is first reduced to an aggregate with one row per key. The
-patient-side facts (paid total, flags, whether stays and settlements exist,
-the latest discharge per hospital and the two latest hospitals per diagnosis)
-form one profile per patient, so header copies pick them all up through a
-single join that never fans out. The copies are then grouped by claim id
-together with the claim's line summary. No pairs of rows are formed and
-nothing is collected.
+Plan: equal header copies are counted first, so a claim sent a million times is
+one row from then on. The patient-side facts (paid total, flags, number of
+stays, latest discharge per hospital and diagnosis) form one profile per patient
+from one pass over each table, which the headers pick up through a single join
+that never fans out. Headers and lines then meet in two groupings, first by
+claim and day, then by claim. Both are sums, minima and maxima that Spark
+combines before the shuffle: no pairs of rows are formed, and no claim's or
+patient's rows ever gather in one task.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions import as_amount
-from claimsieve.operators.patients import patient_profile
-from claimsieve.operators.readmission import latest_discharge_profile, other_hospital_gap
+from claimsieve.operators.patients import patient_paid_totals
+from claimsieve.operators.readmission import latest_discharge, latest_discharge_profile
 from claimsieve.operators.typing import typed_headers
 from claimsieve.policy import AS_WRITTEN, ERROR, SUCCESS, AuditPolicy
 from claimsieve.sources.messages import line_rows, parse_messages
@@ -40,17 +42,11 @@ def parse_headers(messages: DataFrame) -> DataFrame:
 
 def readmission_columns(policy: AuditPolicy = AS_WRITTEN) -> list[Column]:
     """same_hospital, same_gap, cross_hospital and cross_gap of headers joined to the discharge profile."""
-    latest = F.when(F.col("hospital_id").isNotNull(),
-                    F.try_element_at(F.col("latest_by_hospital"), F.col("hospital_id")))
-    top = F.when(F.col("diagnosis_code").isNotNull(),
-                 F.try_element_at(F.col("top_by_diagnosis"), F.col("diagnosis_code")))
+    here = lambda stay: stay["hospital_id"] == F.col("hospital_id")
+    elsewhere = lambda stay: (stay["diagnosis_code"] == F.col("diagnosis_code")) & (stay["hospital_id"] != F.col("hospital_id"))
+    same_gap = F.datediff("admit_date", latest_discharge(here))
+    cross_gap = F.datediff("admit_date", latest_discharge(elsewhere))
     limit = F.lit(policy.readmission_days)
-    same_gap = F.datediff("admit_date", latest)
-    cross_gap = other_hospital_gap(
-        F.col("admit_date"), F.col("hospital_id"),
-        top["first_hospital"], top["first_discharge"],
-        top["second_hospital"], top["second_discharge"],
-    )
     exempt_ok = F.col("exemption_code").isin(*policy.exemption_ok_codes)
     return [
         F.coalesce(same_gap <= limit, F.lit(False)).alias("same_hospital"),
@@ -60,48 +56,52 @@ def readmission_columns(policy: AuditPolicy = AS_WRITTEN) -> list[Column]:
     ]
 
 
-def header_copy_facts(parsed: DataFrame, history: DataFrame, settlements: DataFrame,
-                      policy: AuditPolicy = AS_WRITTEN, unit: tuple[str, ...] = ()) -> DataFrame:
-    """One row per usable header copy with the patient-level rule outcomes.
-
-    ``parsed`` needs the audited header fields (see :func:`parse_headers`).
-
-    Columns: those of ``unit``, msg_id, arrival_time, claim_id, patient_id, hospital_id,
-    stay_fail, covered, paid_total, same_hospital, same_gap, cross_hospital,
-    cross_gap, flagged_settlement.
-    """
-    h = typed_headers(parsed, unit)
-    profile = patient_profile(history, settlements).join(latest_discharge_profile(history), "patient_id", "full")
-    x = h.join(profile, "patient_id", "left")
+#: How the facts of a claim combine over its header copies and lines. ``hospitals`` is bounded by the hospital domain.
+_COMBINED = {
+    "copies": F.sum, "stay_ok": F.bool_or, "same_hospital": F.bool_or, "same_gap": F.min, "cross_hospital": F.bool_or,
+    "cross_gap": F.min, "flagged_settlement": F.bool_or, "covered": F.bool_or, "paid": F.max, "covered_paid": F.max,
+    "covered_hit": F.bool_or, "total": F.sum, "lines": F.sum,
+}
+
+
+def header_facts(messages: DataFrame, history: DataFrame, settlements: DataFrame,
+                 policy: AuditPolicy = AS_WRITTEN, unit: tuple[str, ...] = ()) -> DataFrame:
+    """One row per different usable header, with its number of copies and the patient-level rule outcomes."""
+    compared = ["claim_id", "patient_id", "hospital_id", "admit_date", "discharge_text", "stay_days", "exemption_code",
+                "diagnosis_code"]
+    headers = typed_headers(parse_headers(messages), unit).groupBy(*unit, *compared).agg(F.count(F.lit(1)).alias("copies"))
+    profile = patient_paid_totals(settlements).join(latest_discharge_profile(history), "patient_id", "full")
+    x = headers.join(profile, "patient_id", "left").select("*", *readmission_columns(policy))
+    covered = F.coalesce((F.col("stays") > 0) & (F.col("settlements") > 0), F.lit(False))
+    flagged = F.coalesce(F.col("flagged_rows") > 0, F.lit(False))
     stay_ok = F.coalesce(F.col("stay_days") <= F.lit(policy.max_stay_days), F.lit(False))
     return x.select(
         *unit,
-        "msg_id",
-        "arrival_time",
         "claim_id",
-        "patient_id",
-        "hospital_id",
-        "discharge_text",
-        (~stay_ok).alias("stay_fail"),
-        ((F.col("stays") > 0) & (F.col("settlements") > 0)).alias("covered"),
-        "paid_total",
-        *readmission_columns(policy),
-        F.coalesce(F.col("flagged_rows") > 0, F.lit(False)).alias("flagged_settlement"),
-    ).withColumn("covered", F.coalesce(F.col("covered"), F.lit(False)))
-
-
-def discharge_line_groups(parsed: DataFrame, policy: AuditPolicy = AS_WRITTEN,
-                          unit: tuple[str, ...] = ()) -> DataFrame:
-    """Lines of usable messages reduced to one row per (claim id, line date text).
-
-    Columns: those of ``unit``, claim_id, discharge_text (the line date text), counted (lines of
-    the counted class), amount (sum of readable amounts), lines. One pass over
-    the lines serves both the discharge-day pair count and the claim totals.
-    """
-    lines = line_rows(parsed, AUDIT_LINE_FIELDS, usable_only=True, extra=list(unit))
-    return lines.groupBy(*unit, F.col("d505_01").alias("claim_id"), F.col("d505_13").alias("discharge_text")).agg(
+        F.col("discharge_text").alias("day"),
+        F.when(stay_ok, F.col("copies")).otherwise(F.lit(0)).alias("eligible"),
+        F.array(F.struct("hospital_id")).alias("hospitals"),
+        "copies",
+        stay_ok.alias("stay_ok"),
+        "same_hospital",
+        F.when(F.col("same_hospital"), F.col("same_gap")).alias("same_gap"),
+        "cross_hospital",
+        F.when(F.col("cross_hospital"), F.col("cross_gap")).alias("cross_gap"),
+        flagged.alias("flagged_settlement"),
+        covered.alias("covered"),
+        F.col("paid_total").alias("paid"),
+        F.when(covered, F.col("paid_total")).alias("covered_paid"),
+        (covered & (F.col("same_hospital") | F.col("cross_hospital") | flagged)).alias("covered_hit"),
+    )
+
+
+def line_facts(messages: DataFrame, policy: AuditPolicy = AS_WRITTEN, unit: tuple[str, ...] = ()) -> DataFrame:
+    """Per claim id and line date text: lines of the counted class, all lines, and their amount."""
+    lines = line_rows(parse_messages(messages, ["d504_01"], AUDIT_LINE_FIELDS), AUDIT_LINE_FIELDS, usable_only=False,
+                      extra=list(unit))
+    return lines.groupBy(*unit, F.col("d505_01").alias("claim_id"), F.col("d505_13").alias("day")).agg(
         F.count(F.when(F.col("e505_02") == F.lit(policy.counted_item_class), True)).alias("counted"),
-        F.sum(as_amount("e505_06")).alias("amount"),
+        F.sum(as_amount("e505_06")).alias("total"),
         F.count(F.lit(1)).alias("lines"),
     )
 
@@ -113,76 +113,48 @@ def written_claim_facts(messages: DataFrame, history: DataFrame, settlements: Da
     ``unit`` names non-null columns of ``messages``, such as a batch: messages
     that differ in them are audited apart, with one row per unit and claim id.
 
-    Columns: claim_id, hospital_id (of the latest copy), copies, pair_count,
-    survives, stay_fail, same_hospital, same_min_gap, cross_hospital,
+    Columns: claim_id, hospitals (of all copies), copies, pair_count, survives,
+    stay_ok (some copy passes), same_hospital, same_min_gap, cross_hospital,
     cross_min_gap, over_cap, flagged_settlement, covered, has_line,
     claim_total, max_paid_total (largest paid total among the copies'
     patients), flagged, verdict.
 
-    The pair count of a claim is the sum, over its header copies that pass the
-    stay test, of its counted lines dated on that copy's discharge text; each
-    copy looks that number up in its claim's line summary, so no pairs are
-    formed. The summary join and the final grouping share the claim key.
+    The pair count of a claim is the sum over days of its header copies that
+    pass the stay test times its counted lines, both dated on that day.
     """
     keys = [*unit, "claim_id"]
-    facts = header_copy_facts(parse_headers(messages), history, settlements, policy, unit)
-    groups = discharge_line_groups(parse_messages(messages, ["d504_01"], AUDIT_LINE_FIELDS), policy, unit)
-    # Per claim: counted lines by date text (only dates holding counted lines,
-    # at most the claim's distinct line dates), the amount total and the line
-    # count, from one pass over the lines.
-    dated = F.when(F.col("discharge_text").isNotNull() & (F.col("counted") > 0),
-                   F.struct("discharge_text", "counted"))
-    per_claim_lines = groups.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(dated)).alias("_counted_by_date"),
-        F.sum("amount").alias("total"),
-        F.sum("lines").alias("lines"),
-    )
-    with_lines = facts.join(per_claim_lines, keys, "left")
-    counted = F.when(F.col("discharge_text").isNotNull(),
-                     F.try_element_at(F.col("_counted_by_date"), F.col("discharge_text")))
-    cov = F.col("covered")
-    x = with_lines.groupBy(*keys).agg(
-        F.max_by("hospital_id", F.struct("arrival_time", "msg_id")).alias("hospital_id"),
-        F.count(F.lit(1)).alias("copies"),
-        F.sum(F.when(~F.col("stay_fail"), F.coalesce(counted, F.lit(0))).otherwise(F.lit(0))).alias("_pairs"),
-        F.bool_or("stay_fail").alias("stay_fail"),
-        F.bool_or("same_hospital").alias("same_hospital"),
-        F.min(F.when(F.col("same_hospital"), F.col("same_gap"))).alias("same_min_gap"),
-        F.bool_or("cross_hospital").alias("cross_hospital"),
-        F.min(F.when(F.col("cross_hospital"), F.col("cross_gap"))).alias("cross_min_gap"),
-        F.bool_or("flagged_settlement").alias("flagged_settlement"),
-        F.bool_or(cov).alias("covered"),
-        F.max("paid_total").alias("_max_paid"),
-        F.max(F.when(cov, F.col("paid_total"))).alias("_max_covered_paid"),
-        F.bool_or(cov & (F.col("same_hospital") | F.col("cross_hospital") | F.col("flagged_settlement"))).alias("_core"),
-        F.max("total").alias("total"),
-        F.max("lines").alias("lines"),
-    )
+    rows = header_facts(messages, history, settlements, policy, unit).unionByName(
+        line_facts(messages, policy, unit), allowMissingColumns=True)
+    combined = [how(name).alias(name) for name, how in _COMBINED.items()]
+    hospitals = F.array_distinct(F.flatten(F.collect_set("hospitals"))).alias("hospitals")
+    by_day = rows.groupBy(*keys, "day").agg(
+        F.sum("eligible").alias("eligible"), F.sum("counted").alias("counted"), hospitals, *combined)
+    pairs = F.sum(F.when(F.col("day").isNotNull(), F.col("eligible") * F.col("counted")))
+    x = by_day.groupBy(*keys).agg(F.coalesce(pairs, F.lit(0)).alias("pair_count"), hospitals, *combined)
 
     cap = F.lit(policy.reimbursement_cap)
-    pair_count = F.col("_pairs").cast("long")
-    survives = (pair_count >= policy.min_discharge_day_lines) & (pair_count <= policy.max_discharge_day_lines)
+    survives = (F.col("pair_count") >= policy.min_discharge_day_lines) & (F.col("pair_count") <= policy.max_discharge_day_lines)
     has_line = F.coalesce(F.col("lines") > 0, F.lit(False))
-    over_cap = F.coalesce(F.col("_max_paid") + F.col("total") > cap, F.lit(False))
-    cap_core = F.coalesce(F.col("_max_covered_paid") + F.col("total") > cap, F.lit(False))
-    flagged = has_line & (F.col("_core") | cap_core)
-    return x.select(
+    over_cap = F.coalesce(F.col("paid") + F.col("total") > cap, F.lit(False))
+    covered_over_cap = F.coalesce(F.col("covered_paid") + F.col("total") > cap, F.lit(False))
+    flagged = has_line & (F.col("covered_hit") | covered_over_cap)
+    return x.filter(F.col("copies") > 0).select(
         *keys,
-        "hospital_id",
+        F.transform("hospitals", lambda h: h["hospital_id"]).alias("hospitals"),
         "copies",
-        pair_count.alias("pair_count"),
+        "pair_count",
         survives.alias("survives"),
-        "stay_fail",
+        "stay_ok",
         "same_hospital",
-        F.col("same_min_gap").cast("int").alias("same_min_gap"),
+        F.col("same_gap").alias("same_min_gap"),
         "cross_hospital",
-        F.col("cross_min_gap").cast("int").alias("cross_min_gap"),
+        F.col("cross_gap").alias("cross_min_gap"),
         over_cap.alias("over_cap"),
         "flagged_settlement",
         "covered",
         has_line.alias("has_line"),
         F.col("total").alias("claim_total"),
-        F.col("_max_paid").alias("max_paid_total"),
+        F.col("paid").alias("max_paid_total"),
         flagged.alias("flagged"),
         F.when(survives & ~flagged, F.lit(SUCCESS)).otherwise(F.lit(ERROR)).alias("verdict"),
     )
@@ -190,5 +162,6 @@ def written_claim_facts(messages: DataFrame, history: DataFrame, settlements: Da
 
 def claim_audit(messages: DataFrame, history: DataFrame, settlements: DataFrame,
                 policy: AuditPolicy = AS_WRITTEN) -> DataFrame:
-    """claim_id, hospital_id, verdict: one verdict per claim id, as written."""
-    return written_claim_facts(messages, history, settlements, policy).select("claim_id", "hospital_id", "verdict")
+    """claim_id, hospital_id, verdict: one row per claim id and hospital its copies name, with the claim's verdict."""
+    facts = written_claim_facts(messages, history, settlements, policy)
+    return facts.select("claim_id", F.explode("hospitals").alias("hospital_id"), "verdict")

@@ -57,7 +57,7 @@ def history_coverage(messages: DataFrame, history: DataFrame, settlements: DataF
     The claim has a line, and its patient has a stay and a settlement.
     """
     parsed = parse_messages(messages)
-    with_line = line_rows(parsed, ["d505_01"], usable_only=True).select(F.col("d505_01").alias("claim_id")).distinct()
+    with_line = line_rows(parsed, ["d505_01"], usable_only=False).select(F.col("d505_01").alias("claim_id")).distinct()
     stays = patients_with_history(history).select("patient_id")
     paid = patient_paid_totals(settlements).select("patient_id")
     pairs = _claim_patients(parsed)
@@ -111,15 +111,11 @@ def secondary_flagged_claims(messages: DataFrame, history: DataFrame, settlement
 
     A claim qualifies when it passes the primary audit, can be judged at all
     (it has a line and a copy's patient has both a stay and a settlement) and
-    meets at least one rule on some copy. The cap test uses the claim's total
-    over the lines of every parsed message, as the claim-total report does.
+    meets at least one rule on some copy.
     """
     facts = written_claim_facts(messages, history, settlements, policy)
-    parsed = parse_messages(messages, ["d504_01"], ["d505_01", "e505_06"])
-    all_lines = claim_amount_totals(parsed, usable_only=False).select("claim_id", F.col("total").alias("_all_total"))
-    x = facts.filter(F.col("survives") & F.col("has_line") & F.col("covered")).join(all_lines, "claim_id", "left")
-    over_cap = F.coalesce(F.col("max_paid_total") + F.col("_all_total") > F.lit(policy.reimbursement_cap), F.lit(False))
-    out = x.select("claim_id", "same_hospital", "cross_hospital", over_cap.alias("over_cap"), "flagged_settlement")
+    x = facts.filter(F.col("survives") & F.col("has_line") & F.col("covered"))
+    out = x.select("claim_id", "same_hospital", "cross_hospital", "over_cap", "flagged_settlement")
     return out.filter(F.col("same_hospital") | F.col("cross_hospital") | F.col("over_cap") | F.col("flagged_settlement"))
 
 

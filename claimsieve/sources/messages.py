@@ -14,8 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from claimsieve.functions import is_blank, is_single_json_value
+from claimsieve.functions import is_blank, json_field
 from claimsieve.schemas import CORRUPT_COLUMN, ENVELOPE_SCHEMA, envelope_schema
 
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
@@ -28,12 +29,36 @@ REASON_MISSING_CLAIM_ID = "missing_claim_id"
 CLAIM_ID_ONLY = {"header_fields": ["d504_01"], "line_fields": []}
 
 
+# What a message text is wrapped in to be parsed: one list of messages, and one of this many empty records.
+_AFTER = 3
+_WRAPPED = ("[[", "],[" + ",".join(["{}"] * _AFTER) + "]]")
+
+
 def parse_envelope(value: Column, schema=ENVELOPE_SCHEMA) -> Column:
-    return F.from_json(value, schema, _PARSE_OPTIONS)
+    """The message's record within lists, from which :func:`whole_envelope` takes it.
+
+    Spark's JSON reader stops after the first value, so a text with trailing
+    junk or two glued objects would otherwise read as valid. Inside the lists
+    such a text changes how many records each holds, so that one parse tells
+    both what the message says and whether it is one JSON object.
+    """
+    wrapped = F.concat(F.lit(_WRAPPED[0]), value, F.lit(_WRAPPED[1]))
+    return F.from_json(wrapped, T.ArrayType(T.ArrayType(schema)), _PARSE_OPTIONS)
+
+
+def whole_envelope(parsed: Column) -> Column:
+    """The record of a text that is one JSON object, else NULL."""
+    message, after = F.get(parsed, F.lit(0)), F.get(parsed, F.lit(1))
+    return F.when((F.size(parsed) == 2) & (F.size(message) == 1) & (F.size(after) == _AFTER), F.get(message, F.lit(0)))
+
+
+def header_json(value: Column) -> Column:
+    """A message's header as it was sent: every field, known or not, with its own value."""
+    return json_field(value, "d504Bean")
 
 
 def parse_messages(messages: DataFrame, header_fields: list[str] | None = None,
-                   line_fields: list[str] | None = None, check_whole: bool = True) -> DataFrame:
+                   line_fields: list[str] | None = None) -> DataFrame:
     """Add ``ok``, ``usable``, ``claim_id``, ``header`` and ``lines`` to each message row.
 
     ``header`` is the parsed ``d504Bean`` struct and ``lines`` the parsed
@@ -45,20 +70,15 @@ def parse_messages(messages: DataFrame, header_fields: list[str] | None = None,
     and no ``lines`` column is added. Parsing is the dominant cost, and the
     parser skips unrequested fields without building them. Whether a message
     is ``ok`` or ``usable`` does not depend on the fields requested.
-    ``check_whole=False`` skips the whole-text check for rows already known
-    to be one JSON value.
     """
     schema = envelope_schema(header_fields, line_fields)
     with_lines = "d505BeanList" in schema.fieldNames()
-    single = is_single_json_value(F.col("value")) if check_whole else F.lit(True)
     # The parse sits under a one-element generator, so later filters on its
     # fields are not pushed below it by substituting the parse expression:
     # each message text is parsed exactly once.
-    once = F.struct(parse_envelope(F.col("value"), schema).alias("env"), single.alias("single"))
-    parsed = messages.select("*", F.explode(F.array(once)).alias("_once"))
-    parsed = parsed.withColumn("_env", F.col("_once.env"))
-    ok = F.col("_once.single") & F.col("_env.d504Bean").isNotNull()
-    parsed = parsed.withColumn("ok", F.coalesce(ok, F.lit(False)))
+    parsed = messages.select("*", F.explode(F.array(parse_envelope(F.col("value"), schema))).alias("_once"))
+    parsed = parsed.withColumn("_env", whole_envelope(F.col("_once")))
+    parsed = parsed.withColumn("ok", F.col("_env.d504Bean").isNotNull())
     parsed = parsed.withColumn("header", F.when(F.col("ok"), F.col("_env.d504Bean")))
     if with_lines:
         parsed = parsed.withColumn("lines", F.when(F.col("ok"), F.coalesce(F.col("_env.d505BeanList"), F.array())))
@@ -81,7 +101,7 @@ def envelope_status(messages: DataFrame) -> DataFrame:
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Messages the audit cannot use, with the reason; usable ones are absent."""
-    return quarantine_rows(parse_messages(messages))
+    return quarantine_rows(parse_messages(messages, **CLAIM_ID_ONLY))
 
 
 def quarantine_rows(parsed: DataFrame) -> DataFrame:
@@ -151,6 +171,6 @@ def latest_envelopes(
     keys = ["claim_id"] + (unit or [])
     chosen = latest_messages(parsed, unit, order)
     renamed = chosen.select(*[F.col(k).alias(f"_unit_{k}") for k in keys], *[c for c in chosen.columns if c not in keys])
-    reparsed = parse_messages(renamed, header_fields, line_fields, check_whole=False).drop("ok", "usable", "claim_id")
+    reparsed = parse_messages(renamed, header_fields, line_fields).drop("ok", "usable", "claim_id")
     rest = [c for c in chosen.columns if c not in keys]
     return reparsed.select(*[F.col(f"_unit_{k}").alias(k) for k in keys], *rest, "header", "lines")

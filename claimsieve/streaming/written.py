@@ -19,7 +19,7 @@ from claimsieve.plans.audit_written import written_claim_facts
 from claimsieve.plans.intake import batch_start
 from claimsieve.policy import AS_WRITTEN, AuditPolicy
 from claimsieve.sinks.verdicts import archive_rows, deliver_verdicts, verdict_records, write_archive
-from claimsieve.sources.messages import parse_messages, quarantine_rows
+from claimsieve.sources.messages import header_json, parse_messages, quarantine_rows
 
 UNIT = ("batch_start",)
 
@@ -45,12 +45,13 @@ def audit_intervals(batch: DataFrame, batch_id: int, history: DataFrame, settlem
     interval = ["arrival_day", *UNIT]
     messages = stored.join(stored.where(own).select(*interval).distinct(), interval, "left_semi").drop("batch_id")
     _store(messages.groupBy(*UNIT).agg(F.count(F.lit(1)).alias("messages")), batch_id, f"{target}/batch_counts")
-    parsed = parse_messages(messages, line_fields=[])
+    parsed = parse_messages(messages, ["d504_14"], [])
     _store(quarantine_rows(parsed), batch_id, f"{target}/quarantine")
 
     keys = [*UNIT, "claim_id"]
     verdicts = written_claim_facts(messages, history, settlements, policy, UNIT).select(*keys, "verdict")
-    headers = parsed.where("usable").select(*keys, F.col("header.d504_14").alias("hospital_id"), "header")
+    headers = parsed.where("usable").select(
+        *keys, F.col("header.d504_14").alias("hospital_id"), header_json(F.col("value")).alias("record"))
     audited = _store(headers.join(verdicts, keys), batch_id, f"{target}/audited").where(own)
     sent = audited.select(*keys, "hospital_id", "verdict", "batch_id").distinct()
     records = verdict_records(sent).withColumn("batch_id", F.lit(batch_id).cast("long"))
