@@ -69,7 +69,7 @@ def audit_envelopes(envelopes: DataFrame, history: DataFrame, settlements: DataF
                     keys: list[str] | None = None, policy: AuditPolicy = CORRECTED) -> DataFrame:
     """Audit chosen envelopes (one row per ``keys``, default claim id) under ``policy``.
 
-    Returns the unit keys, hospital_id, discharge_date, stay_ok, discharge_day_lines,
+    Returns the unit keys, patient_id, hospital_id, discharge_date, stay_ok, discharge_day_lines,
     lines_ok, same_hospital, cross_hospital, over_cap, flagged_settlement,
     paid_total, claim_total, covered and verdict. Every boolean is non-NULL.
     """
@@ -91,6 +91,7 @@ def audit_envelopes(envelopes: DataFrame, history: DataFrame, settlements: DataF
     return x.select(
         *keys,
         *[c for c in ("msg_id", "arrival_time") if c in facts.columns and c not in keys],
+        "patient_id",
         "hospital_id",
         "discharge_date",
         "stay_ok",

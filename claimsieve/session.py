@@ -34,3 +34,9 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder for one run of a job."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a folder was written to its end: Spark leaves a marker there only then."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(marker)
