@@ -3,8 +3,9 @@
 Each language gets an interpolated Kneser-Ney model over the characters of
 its words, learned from a bounded sample of labelled texts. The n-grams of
 all languages share one sorted array of hashes per order. A text gets the
-language whose model needs the fewest nats per character; it is rejected when
-even that one needs far more than the language's own texts do.
+language whose model needs the fewest nats per character. It is rejected when
+even that one needs far more than texts of the language that the model has not
+seen; short texts, whose figures vary more, are given more room.
 
 A word is a run of letters, in lower case. A word's score doesn't depend on
 its neighbours, so workers remember it. Texts that are null or have no letter
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -34,11 +36,9 @@ ORDER = 5
 TRAIN_TEXTS = 600
 #: Labelled texts per language that its rejection limit is measured on.
 CALIBRATION_TEXTS = 200
-#: Longer texts are left out of the sample, so its size is bounded.
-SAMPLE_CHARS = 50_000
-#: A text is rejected at this many standard deviations above the mean of its language's
-#: calibration texts, but only if random letters would not cost more nats per character.
-REJECT_DEVIATIONS = 8.0
+#: A text is rejected at this many standard deviations above the mean of its language's calibration texts.
+#: The second number is for deviations times the root of a text's length, which give short texts their room.
+REJECT_DEVIATIONS, REJECT_SHORT = 10.0, 4.0
 #: Scores of words that a worker remembers. Memory only: a full memo is emptied.
 MEMO_WORDS = 250_000
 #: New words scored together.
@@ -49,7 +49,9 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: str | None) -> list[str]:
-    return _WORDS(text.lower()) if text else []
+    """Words in lower case; none where all that stands for a word are signs such as fractions."""
+    words = _WORDS(text.lower()) if text else []
+    return words if any(map(str.isalpha, words)) or any(map(str.isalpha, "".join(words))) else []
 
 
 def _characters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -159,10 +161,11 @@ class TextScorer:
         self._rows: dict[str, int] = {}
         self._nats = np.zeros((MEMO_WORDS, len(models.languages)))
 
-    def nats_per_character(self, texts: list[str | None]) -> np.ndarray:
-        """Cross-entropy of each text under each language; NaN for texts without a letter."""
+    def nats_per_character(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Cross-entropy of each text under each language, NaN for texts without a letter, and the texts' lengths."""
         rows = [row for part in text_slices(texts) for row in self._score(part)]
-        return np.array(rows).reshape(len(texts), len(self._models.languages))
+        found = np.array(rows).reshape(len(texts), len(self._models.languages) + 1)
+        return found[:, :-1], found[:, -1]
 
     def _score(self, texts: list[str | None]) -> list[np.ndarray]:
         words = [words_of(text) for text in texts]
@@ -177,20 +180,21 @@ class TextScorer:
             self._nats[at : at + len(part)] = self._models.nats(part)
             self._rows.update(zip(part, range(at, at + len(part))))
         row = self._rows.__getitem__
-        nothing = np.full(len(self._models.languages), np.nan)
-        return [
-            self._nats[list(map(row, own))].sum(0) / (sum(map(len, own)) + len(own)) if own else nothing
-            for own in words
-        ]
+        nothing = np.append(np.full(len(self._models.languages), np.nan), 1)
+        found = []
+        for own in words:
+            length = sum(map(len, own)) + len(own)
+            found.append(np.append(self._nats[list(map(row, own))].sum(0) / length, length) if own else nothing)
+        return found
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Models with the cross-entropy above which each language rejects a text."""
+    """Models, and per language the usual cross-entropy and what a text, and one of one character, may exceed it by."""
 
     key: str
     models: LanguageModels | None
-    limits: tuple[float, ...] = ()
+    limits: tuple[tuple[float, float, float], ...] = ()
 
     def __hash__(self) -> int:
         return hash(self.key)
@@ -212,15 +216,31 @@ class LanguageIdentifier:
 
         return identify(text)
 
+    def own_nats(self, text: Column, lang: Column) -> Column:
+        """``nats, length``: each text's cross-entropy under a given language, null where that can't be told."""
+        identifier = self
+
+        @F.arrow_udf("nats double, length double")
+        def measure(texts: pa.Array, langs: pa.Array) -> pa.Array:
+            nats, lengths = _scorer(identifier).nats_per_character(texts.to_pylist())
+            column = {lang: i for i, lang in enumerate(identifier.models.languages)}
+            places = [column.get(lang, -1) for lang in langs.to_pylist()]
+            own = [float(n[i]) if i >= 0 and n[i] == n[i] else None for n, i in zip(nats, places)]
+            kinds = [pa.array(own, pa.float64()), pa.array(lengths, pa.float64())]
+            return pa.StructArray.from_arrays(kinds, names=["nats", "length"])
+
+        return measure(text, lang)
+
     def _predict(self, texts: list[str | None]) -> tuple[list, list, list, list]:
         if self.models is None:
             return [UNKNOWN] * len(texts), [0.0] * len(texts), [None] * len(texts), [True] * len(texts)
-        nats = _scorer(self).nats_per_character(texts)
+        nats, lengths = _scorer(self).nats_per_character(texts)
         known = ~np.isnan(nats[:, 0])
         best = np.argmin(np.where(known[:, None], nats, 0.0), axis=1)
         least = nats[np.arange(len(nats)), best]
         share = 1.0 / np.exp(10.0 * np.minimum(least[:, None] - nats, 0.0)).sum(1)
-        limits = np.array(self.limits or [np.inf] * len(self.models.languages))[best]
+        usual, wide, short = np.array(self.limits or [(np.inf, 0, 0)] * len(self.models.languages))[best].T
+        limits = usual + np.maximum(wide, short / np.sqrt(lengths))
         return (
             [self.models.languages[i] if ok else UNKNOWN for i, ok in zip(best, known)],
             np.where(known, share, 0.0).tolist(),
@@ -257,28 +277,40 @@ def fit(
 ) -> LanguageIdentifier:
     """Learn from at most ``train_texts`` + ``calibration_texts`` whole labelled texts per language."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    labelled = rows.where(F.col("lang").isNotNull() & (F.length("text") <= SAMPLE_CHARS))
+    labelled = rows.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     chosen = stage(_sample(labelled.select("id", "lang"), train_texts + calibration_texts), "language-sample")
-    sample = labelled.join(F.broadcast(chosen), ["id", "lang"]).select("lang", "text", "rank").collect()
-
-    counts: dict[str, Counter] = defaultdict(Counter)
-    held: dict[str, list[str]] = defaultdict(list)
-    for lang, text, rank in sorted(sample):
-        # Every fifth text or so calibrates, so small samples still have both kinds.
-        if rank % (1 + train_texts // max(1, calibration_texts)) == 1 and rank > 1:
-            held[lang].append(text)
-        else:
-            counts[lang].update(words_of(text))
-    counts = {lang: words for lang, words in counts.items() if words}
+    # Every fifth text or so calibrates, so small samples still have both kinds.
+    calibrates = (F.col("rank") % (1 + train_texts // max(1, calibration_texts)) == 1) & (F.col("rank") > 1)
+    sample = stage(labelled.join(F.broadcast(chosen), ["id", "lang"]).select("lang", "text", calibrates.alias("held")), "sample-texts")
+
+    kind = sample.schema["lang"].dataType.simpleString()
+    words = sample.where("not held").select("lang", "text").mapInArrow(_count_words, f"lang {kind}, word string, times bigint")
+    counts: dict[str, dict[str, int]] = defaultdict(dict)
+    # The words of a bounded number of texts; the models made of them go to every worker.
+    for lang, word, times in words.groupBy("lang", "word").agg(F.sum("times")).toLocalIterator():
+        counts[lang][word] = times
     if not counts:
         return LanguageIdentifier("none", None)
     models = train(counts)
-    scorer = TextScorer(models)
-    limits = []
-    for column, lang in enumerate(models.languages):
-        nats = scorer.nats_per_character(held[lang])[:, column]
-        nats = nats[~np.isnan(nats)]
-        own = nats.mean() + REJECT_DEVIATIONS * nats.std() if len(nats) else 0.0
-        limits.append(float(max(own, -np.log(models.base))))
-    digest = hash((models.languages, *(k.tobytes() for k in models.gram_keys), *limits))
-    return LanguageIdentifier(f"{digest:x}", models, tuple(limits))
+    digest = hash((models.languages, *(k.tobytes() for k in models.gram_keys)))
+    unlimited = LanguageIdentifier(f"{digest:x}", models)
+    held = stage(sample.where("held").select("lang", unlimited.own_nats(F.col("text"), F.col("lang")).alias("m")), "calibration")
+    usual = held.where("m.nats is not null").groupBy("lang").agg(F.avg("m.nats").alias("usual"), F.stddev_pop("m.nats").alias("wide"))
+    short = F.sqrt(F.avg(F.pow(F.col("m.nats") - F.col("usual"), 2) * F.col("m.length"))).alias("short")
+    found = {
+        r.lang: (r.usual, REJECT_DEVIATIONS * r.wide, REJECT_SHORT * r.short)
+        for r in held.join(usual, "lang").groupBy("lang", "usual", "wide").agg(short).collect()
+    }
+    # A language without calibration texts rejects what random characters would not cost less.
+    limits = tuple(found.get(lang, (-float(np.log(models.base)), 0.0, 0.0)) for lang in models.languages)
+    return LanguageIdentifier(f"{hash((digest, limits)):x}", models, limits)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts: Counter = Counter()
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+            counts.update((lang, word) for word in words_of(text))
+        langs, words = zip(*counts) if counts else ((), ())
+        columns = [pa.array(langs, batch.schema.field("lang").type), pa.array(words, pa.string()), pa.array(counts.values(), pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["lang", "word", "times"])

@@ -2,23 +2,29 @@
 
 A table of the index rotates all vectors by a fast pseudo-rotation (three
 rounds of random signs and a Hadamard transform) and files each under the
-signed axis it lies nearest to. A query looks into the axes nearest to itself
-in every table and scores what it finds there exactly, in double precision.
+signed axis it lies nearest to. For large tables several such axes, each of a
+rotation of its own, make up one key, so that the number of buckets grows with
+the number of rows. A query looks into the buckets that lie nearest to itself in
+every table and scores what it finds there exactly, in double precision.
+
+How many buckets that are is measured on the table at hand: a sample of queries
+is compared with all rows, and as many buckets are probed as their true
+neighbours need. Vectors that resemble one another need few; for random ones,
+the hardest case, a query still has to see much of a small table.
 
 Every row is indexed. To find the largest inner product for vectors of any
 length, rows get one more component that brings all rows of similar length, a
-band, to the same length. In a band of few rows even the best may point far
-away from a query, so every query is compared with all of them. A query that
-still finds too few rows is compared with all rows. A pair that meets in several tables is scored only in the first. A bucket, or
-its queries, of any size is dealt out in blocks.
+band, to the same length. A query that finds too few rows is compared with all
+rows. A bucket, or its queries, of any size is dealt out in blocks.
 
 Null, zero and non-finite vectors take no part, nor do rows with a null id or
-vectors shorter than the longest. Rows that repeat are found repeatedly.
+vectors shorter than the longest. Ids that repeat are asked for, and found, once.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -26,34 +32,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.llm.tables import stage
-from claimsieve.llm.vectors import as_matrix, best_rows, block_of, complete, every, ranked
-from claimsieve.llm.vectors import BLOCK_ROWS
+from claimsieve.llm.vectors import BLOCK_ROWS, as_matrix, block_of, complete, every, ranked
 
 NEIGHBOURS = 20
-#: Tables, and axes per table that a query looks into. On random vectors, the hardest case, a query
-#: finds more than 0.95 of its true neighbours.
-TABLES, PROBES = 8, 12
-#: Rotated coordinates that compete; each has two signed axes.
+TABLES = 8
+#: Rotated coordinates that compete for a key's part; each has two signed axes.
 WIDTH = 32
 AXES = 2 * WIDTH
+#: Most buckets per table that a query may look into.
+MOST_PROBES = AXES
+#: Queries the index is measured on, and the share of their neighbours it has to find.
+SAMPLE, RECALL = 64, 0.97
 #: Bands of row lengths from one length to its double.
 BANDS = 4
-#: Bands of no more rows are not hashed. They stand in one more bucket, which all queries look into.
-SMALL_BAND = BLOCK_ROWS
-OPEN_BUCKET = TABLES * AXES
+#: One more bucket that holds all rows, for queries that are compared with all of them.
+OPEN_BUCKET = -1
 
 
-@lru_cache(maxsize=TABLES * 2)
-def _signs(table: int, size: int) -> np.ndarray:
-    return np.random.default_rng([table, size]).choice([-1.0, 1.0], (3, size))
+@lru_cache(maxsize=64)
+def _signs(rotation: int, size: int) -> np.ndarray:
+    return np.random.default_rng([rotation, size]).choice([-1.0, 1.0], (3, size))
 
 
-def rotate(vectors: np.ndarray, table: int) -> np.ndarray:
-    """The first ``WIDTH`` coordinates of the vectors under a table's pseudo-rotation."""
+def rotate(vectors: np.ndarray, rotation: int) -> np.ndarray:
+    """The first ``WIDTH`` coordinates of the vectors under a pseudo-rotation."""
     size = max(WIDTH, 1 << (vectors.shape[1] - 1).bit_length())
     turned = np.zeros((len(vectors), size))
     turned[:, : vectors.shape[1]] = vectors
-    for signs in _signs(table, size):
+    for signs in _signs(rotation, size):
         turned *= signs
         half = 1
         while half < size:
@@ -63,25 +69,31 @@ def rotate(vectors: np.ndarray, table: int) -> np.ndarray:
     return turned[:, :WIDTH]
 
 
-def _axes(vectors: np.ndarray, table: int, most: int) -> np.ndarray:
-    """The signed axes nearest to each vector, nearest first."""
-    turned = rotate(vectors, table)
-    return np.argsort(np.concatenate((-turned, turned), axis=1), axis=1, kind="stable")[:, :most]
+def nearest_keys(vectors: np.ndarray, table: int, parts: int, most: int) -> np.ndarray:
+    """The table's keys nearest to each vector, nearest first; a key joins the signed axes of ``parts`` rotations."""
+    keys, scores = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1))
+    for part in range(parts):
+        turned = rotate(vectors, table + TABLES * part)
+        axes = np.concatenate((-turned, turned), axis=1)
+        scores = (scores[:, :, None] + axes[:, None, :]).reshape(len(vectors), -1)
+        keys = (keys[:, :, None] * AXES + np.arange(AXES)).reshape(len(vectors), -1)
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :most]
+        keys, scores = np.take_along_axis(keys, best, 1), np.take_along_axis(scores, best, 1)
+    return keys
 
 
-def _axis_column(vector: Column, most: int, longest: Column) -> Column:
-    """Signed axes per table, as one flat array; vectors shorter than ``longest`` are padded to it."""
+def _buckets(vector: Column, longest: Column, parts: int, most: int) -> Column:
+    """Buckets nearest to a vector, ``most`` of each table in turn; vectors shorter than ``longest`` are padded to it."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<bigint>")
     def run(vectors: pa.Array, lengths: pa.Array) -> pa.Array:
         matrix = as_matrix(vectors)
         if not len(matrix):
-            return pa.array([], pa.list_(pa.int32()))
+            return pa.array([], pa.list_(pa.int64()))
         rest = np.sqrt(np.maximum(lengths.to_numpy(zero_copy_only=False) ** 2 - (matrix**2).sum(1), 0.0))
         matrix = np.column_stack((matrix, rest))
-        axes = np.concatenate([_axes(matrix, table, most) for table in range(TABLES)], axis=1)
-        offsets = np.arange(len(matrix) + 1) * axes.shape[1]
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(axes.ravel(), pa.int32()))
+        found = [nearest_keys(matrix, table, parts, most) * TABLES + table for table in range(TABLES)]
+        return pa.array(list(np.concatenate(found, axis=1)), pa.list_(pa.int64()))
 
     return run(vector, longest)
 
@@ -92,47 +104,51 @@ def _search(rows: pa.Table, queries: pa.Table) -> pa.Table:
     if rows.num_rows and queries.num_rows:
         ids, query_ids = rows["vec_id"].to_numpy(), queries["query_id"].to_numpy()
         x, q = as_matrix(rows["vector"]), as_matrix(queries["vector"])
+        rough = q @ x.T
+        rough[query_ids[:, None] == ids] = -np.inf
+        place = min(NEIGHBOURS, len(ids))
+        least = np.partition(rough, -place, axis=1)[:, -place]
+        room = 1e-12 * x.shape[1] * np.abs(q).max(1) * np.abs(x).max()
+        query, row = np.nonzero((rough >= (least - room)[:, None]) & (rough > -np.inf))
         # Summed component by component, so equal vectors get equal scores.
-        scores = np.zeros((len(q), len(x)))
+        scores = np.zeros(len(row))
         for k in range(x.shape[1]):
-            scores += q[:, k, None] * x[:, k]
-        scores[query_ids[:, None] == ids] = -np.inf
-        table = rows["bucket"][0].as_py() // AXES
-        row_axes = as_matrix(rows["axes"]).astype(np.int64)
-        probes = as_matrix(queries["axes"]).astype(np.int64).reshape(len(q), TABLES, PROBES)
-        for earlier in range(table if table < TABLES else 0):
-            looked = np.zeros((len(q), AXES), bool)
-            np.put_along_axis(looked, probes[:, earlier], True, axis=1)
-            scores[looked[:, row_axes[:, earlier]]] = -np.inf
-        row, column = best_rows(scores, ids, NEIGHBOURS)
-        found = {"query_id": query_ids[row], "vec_id": ids[column], "score": scores[row, column]}
+            scores += q[query, k] * x[row, k]
+        order = np.lexsort((ids[row], -scores, query))
+        query, row, scores = query[order], row[order], scores[order]
+        kept = np.arange(len(query)) - np.searchsorted(query, query) < NEIGHBOURS
+        found = {"query_id": query_ids[query[kept]], "vec_id": ids[row[kept]], "score": scores[kept]}
     return pa.table(found, pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
 
 
 def _compare(rows: DataFrame, queries: DataFrame) -> DataFrame:
-    """Best rows of every block for the queries in the same bucket. Both have ``buckets``, and each pair is scored once."""
+    """Each query's best rows among those that share one of its ``buckets``."""
     rows, queries = (df.withColumn("bucket", F.explode("buckets")).drop("buckets") for df in (rows, queries))
-    # At most one line per bucket.
     row_blocks = rows.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("row_blocks"))
     query_blocks = queries.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("query_blocks"))
-    grid = F.broadcast(stage(row_blocks.join(query_blocks, "bucket"), "grid"))
+    grid = stage(row_blocks.join(query_blocks, "bucket"), "grid")
 
     cell = ["bucket", "row_block", "query_block"]
     left = (
         rows.join(grid, "bucket")
         .withColumn("row_block", block_of(F.col("vec_id"), F.col("row_blocks")))
         .withColumn("query_block", every(F.col("query_blocks")))
-        .select(*cell, "vec_id", "vector", "axes")
+        .select(*cell, "vec_id", "vector")
     )
     right = (
         queries.join(grid, "bucket")
         .withColumn("query_block", block_of(F.col("query_id"), F.col("query_blocks")))
         .withColumn("row_block", every(F.col("row_blocks")))
-        .select(*cell, "query_id", "vector", "axes")
-    )
-    return left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(
-        _search, "query_id bigint, vec_id bigint, score double"
+        .select(*cell, "query_id", "vector")
     )
+    found = left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(_search, "query_id bigint, vec_id bigint, score double")
+    # A pair may meet in several tables.
+    return ranked(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), NEIGHBOURS)
+
+
+def _key_parts(rows: int) -> int:
+    """Axes per key, so that a bucket keeps about half a block of rows or more."""
+    return max(1, int(log(max(1, 2 * rows / BLOCK_ROWS)) / log(AXES)))
 
 
 def nearest(rows: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -151,25 +167,38 @@ def nearest(rows: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_
     # Squares of the smallest numbers vanish; such rows share a band.
     band = F.coalesce(F.round(F.log2(length) * BANDS), F.lit(float("-inf")))
     kept = usable(rows, "vec_id").withColumn("band", band)
-    size = kept.agg(F.max(F.size("vector"))).first()[0] or 0
-    whole = F.size("vector") == size
-    bands = kept.where(whole).groupBy("band").agg(F.max(length).alias("longest"), F.count("*").alias("band_rows"))
-    banded = kept.where(whole).join(F.broadcast(stage(bands, "bands")), "band")
-
-    def buckets(most: int) -> Column:
-        return F.transform("axes", lambda axis, place: F.floor(place / most).cast("int") * AXES + axis)
-
-    open_bucket = F.array(F.lit(OPEN_BUCKET))
-    filed = stage(banded.withColumn("axes", _axis_column(F.col("vector"), 1, F.col("longest"))), "filed")
-    asked = usable(queries, "query_id").where(whole)
-    asked = stage(asked.withColumn("axes", _axis_column(F.col("vector"), PROBES, F.lit(0.0))), "asked")
-
-    own_buckets = F.when(F.col("band_rows") <= SMALL_BAND, open_bucket).otherwise(buckets(1))
-    found = _compare(filed.withColumn("buckets", own_buckets), asked.withColumn("buckets", F.concat(buckets(PROBES), open_bucket)))
-    found = stage(ranked(found, NEIGHBOURS), "found")
+    size, count = kept.agg(F.max(F.size("vector")), F.count("*")).first()
+    whole = F.size("vector") == (size or 0)
+    # At most a few thousand bands: doubles have so many powers of two.
+    bands = stage(kept.where(whole).groupBy("band").agg(F.max(length).alias("longest")), "bands")
+    banded = kept.where(whole).join(F.broadcast(bands), "band")
+    asked = usable(queries, "query_id").where(whole).groupBy("query_id").agg(F.min("vector").alias("vector"))
+    asked = stage(asked, "asked")
+
+    everything = F.array(F.lit(OPEN_BUCKET).cast("bigint"))
+    open_rows = banded.select("vec_id", "vector", everything.alias("buckets"))
+    sample = stage(asked.orderBy(F.xxhash64("query_id")).limit(SAMPLE), "sample")
+    truth = stage(_compare(open_rows, sample.withColumn("buckets", everything)), "sample-neighbours")
+
+    parts = _key_parts(count)
+    while True:
+        filed = stage(banded.select("vec_id", "vector", _buckets(F.col("vector"), F.col("longest"), parts, 1).alias("buckets")), "filed")
+        probed = sample.select("query_id", _buckets(F.col("vector"), F.lit(0.0), parts, MOST_PROBES).alias("probed"))
+        pairs = truth.join(probed, "query_id").join(filed.select("vec_id", "buckets"), "vec_id")
+        place = F.transform("buckets", lambda bucket: F.nullif(F.array_position("probed", bucket), F.lit(0)))
+        needed = F.array_min(F.transform(place, lambda at: (at - 1) % MOST_PROBES + 1)).alias("needed")
+        # A bounded number: the neighbours of the sample.
+        known = sorted(r.needed or MOST_PROBES + 1 for r in pairs.select(needed).collect())
+        probes = known[ceil(RECALL * len(known)) - 1] if known else 1
+        if probes <= MOST_PROBES or parts == 1:
+            break
+        parts -= 1
+    probes = min(probes, MOST_PROBES)
+
+    found = stage(_compare(filed, asked.withColumn("buckets", _buckets(F.col("vector"), F.lit(0.0), parts, probes))), "found")
     served = found.where(F.col("rank") == NEIGHBOURS).select("query_id")
     short = asked.join(served, "query_id", "left_anti")
     if short.isEmpty():
         return found
-    again = _compare(filed.withColumn("buckets", open_bucket), short.withColumn("buckets", open_bucket))
-    return found.join(served, "query_id", "left_semi").unionByName(ranked(again, NEIGHBOURS))
+    again = _compare(open_rows, short.withColumn("buckets", everything))
+    return found.join(served, "query_id", "left_semi").unionByName(again)

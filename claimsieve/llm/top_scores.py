@@ -8,7 +8,8 @@ Only counts and the few rows at the top ever leave a block.
 
 Scores are inner products of integer vectors. Null vectors, vectors with null
 or non-finite components, vectors shorter than the longest and rows with a
-null id take no part. Rows that repeat are found repeatedly.
+null id take no part. A query id that repeats is asked for once, other rows that
+repeat are found repeatedly.
 """
 
 from __future__ import annotations
@@ -83,7 +84,8 @@ def highest(rows: DataFrame, queries: DataFrame, most: int, id_col: str = "vec_i
     largest = F.array_max(F.transform("vector", F.abs))
     size, count, bound = kept.agg(F.max(F.size("vector")), F.count("*"), F.max(largest)).first()
     whole = F.size("vector") == F.lit(size or 0)
-    asked = stage(usable(queries, "query_id").where(whole), "queries")
+    asked = usable(queries, "query_id").where(whole).groupBy("query_id").agg(F.min("vector").alias("vector"))
+    asked = stage(asked, "queries")
     asking, query_bound = asked.agg(F.count("*"), F.max(largest)).first()
     reach = int((size or 0) * (bound or 0) * (query_bound or 0)) + 1
     passes = 1

@@ -19,16 +19,31 @@ def test_held_out_texts_get_their_language_and_noise_is_rejected(spark):
     rows += [(900, "never learned", None), (901, None, "aa")]
     identifier = language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     fresh = [(i, text(rng, langs[i % 3])) for i in range(90)]
-    odd = [(100, None), (101, ""), (102, "123 !?"), (103, "xqzw wvvx qqzzk xwqv jjxq " * 9), (104, "ka" * 60_000)]
+    odd = [(100, None), (101, ""), (102, "123 !?"), (103, "xqzw wvvx qqzzk xwqv jjxq " * 9), (104, "ka" * 60_000), (105, "½ ²")]
     df = spark.createDataFrame(fresh + odd + fresh[:1], "doc_id long, text string")
     got = {r.doc_id: r.p for r in df.select("doc_id", identifier.predict(F.col("text")).alias("p")).collect()}
     assert all(got[i].lang == langs[i % 3] and not got[i].rejected for i, _ in fresh)
     assert all(0.0 <= p.score <= 1.0 for p in got.values())
-    assert [got[i].lang for i in (100, 101, 102)] == ["und"] * 3
+    assert [got[i].lang for i in (100, 101, 102, 105)] == ["und"] * 4
     assert all(got[i].rejected for i in (100, 101, 102, 103))
     assert got[104].lang == "aa"
 
 
+def test_a_language_never_learned_is_rejected(spark):
+    """Made-up words of the same letters as a learned language, and learned texts that are all very long."""
+    rng = random.Random(2)
+    rows = [(i, " ".join(text(rng, "aa") for _ in range(60 if i < 5 else 1)), "aa") for i in range(200)]
+    rows += [(1_000 + i, " ".join(text(rng, "bb") for _ in range(400)), "bb") for i in range(8)]
+    identifier = language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert identifier.models.languages == ("aa", "bb")
+    other = ["".join({"a": "k", "k": "a", "o": "t", "t": "o", "i": "l", "l": "i"}.get(c, c) for c in text(rng, "aa").lower()) for _ in range(50)]
+    own = [text(rng, "aa") for _ in range(50)] + ["kalo", "Mi"]
+    df = spark.createDataFrame([(t, t in own) for t in other + own], "text string, own boolean")
+    got = df.select("own", identifier.predict(F.col("text")).alias("p")).collect()
+    assert not any(r.p.rejected for r in got if r.own)
+    assert sum(r.p.rejected for r in got if not r.own) >= 45
+
+
 def test_without_labels_everything_is_unknown(spark):
     df = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     assert df.select(language_id.fit(df).predict(F.col("text")).alias("p")).first().p.lang == "und"

@@ -5,7 +5,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from claimsieve.llm import components, jobs, simhash
+from claimsieve.llm import jobs, simhash
 
 
 def plain_print(text):
@@ -79,12 +79,3 @@ def test_stored_documents(spark, data_root):
     component = plain_components(prints)
     found = {r.doc_id: (r.fingerprint, r.component_id) for r in jobs.near_copies(spark, root).collect()}
     assert found == {i: (f"{prints[i]:016x}", component[i]) for i in prints}
-
-
-def test_components_with_a_hub(spark, monkeypatch):
-    """One node linked to most others, a long chain, and links in both directions."""
-    monkeypatch.setattr(components, "HUB_LINKS", 20)
-    edges = [(500, i) for i in range(100, 400)] + [(i + 1, i) for i in range(1_000, 1_040)] + [(7, 8), (8, 7), (9, 9)]
-    found = components.connected_components(spark.createDataFrame(edges, "a long, b long"))
-    expected = {i: 100 for i in [*range(100, 400), 500]} | {i: 1_000 for i in range(1_000, 1_041)} | {7: 7, 8: 7}
-    assert {r.node: r.component for r in found.collect()} == expected

@@ -92,3 +92,38 @@ def test_top_scores_of_small_tables(spark):
 def test_best_rows_breaks_ties_by_id():
     row, column = vectors.best_rows(np.array([[1.0, 5.0, 5.0, 5.0, -np.inf]]), np.array([1, 9, 3, 4, 0]), 2)
     assert row.tolist() == [0, 0] and column.tolist() == [2, 3]
+
+
+def test_hashed_neighbours_of_random_vectors(spark, monkeypatch):
+    """Random unit vectors of 64 components: recall holds while the share of buckets that a query looks into falls."""
+    shares = []
+    buckets = neighbours._buckets
+
+    def noted(vector, longest, parts, most):
+        shares.append(most / neighbours.AXES**parts)
+        return buckets(vector, longest, parts, most)
+
+    monkeypatch.setattr(neighbours, "_buckets", noted)
+    used = []
+    for count in (500, 8_000):
+        x = np.random.default_rng(count).normal(size=(count, 64))
+        rows = list(enumerate((x / np.linalg.norm(x, axis=1)[:, None]).tolist()))
+        df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        got = by_query(neighbours.nearest(df, df.where("vec_id % 40 = 0").unionAll(df.where("vec_id = 40"))))
+        want = expected(rows, rows[::40], neighbours.NEIGHBOURS)
+        assert sum(len(set(got[i]) & set(want[i])) for i in want) >= 0.9 * sum(map(len, want.values()))
+        used.append(shares[-1])
+    assert used[1] < 0.8 * used[0]
+
+
+def test_keys_of_several_axes(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_key_parts", lambda rows: 2)
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(60, 16))
+    rows = [(i, (centres[i % 60] + rng.normal(size=16) * 0.1).tolist()) for i in range(3_000)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = by_query(neighbours.nearest(df, df.where("vec_id % 60 = 7")))
+    want = expected(rows, rows[7::60], neighbours.NEIGHBOURS)
+    assert sum(len(set(got[i]) & set(want[i])) for i in want) >= 0.9 * sum(map(len, want.values()))
+    keys = neighbours.nearest_keys(np.array([v for _, v in rows[:5]]), 3, 2, 64)
+    assert all(len(set(k)) == 64 and max(k) < neighbours.AXES**2 for k in keys.tolist())
