@@ -6,13 +6,15 @@ host: it starts as one page, and aligning it with the next resolves every
 mismatch. Neighbouring repeats fold into a repeated group, tokens that only
 some pages have become optional, and texts that differ become slots. Pages of
 one shape are first combined by plain aggregation, and a host's shapes are
-merged in two steps, so no task sees all pages of a large host.
+merged in a tree of groups of bounded size, so no task sees all pages of a large
+host.
 
-The wrapper tells a host's template text from the texts of its pages. A page's
-main text is what stands in its article, or without one, everything that is
-neither template text nor a bare list of links. Menus, headers, footers,
-sidebars, notices, adverts, forms, comments, scripts and styles are left out
-everywhere.
+The wrapper tells a host's template text from the texts of its pages: what most
+pages have in the same place, always the same, is none of any article. A heading
+is, where what it heads is. A page's main text is what the slots of its
+article hold, or without one, those of the whole page but for bare lists of
+links. Menus, headers, footers, sidebars, notices, adverts, forms, comments,
+scripts and styles are left out everywhere.
 
 Null and empty pages have an empty text. Pages whose address has no host share
 one wrapper. Repeated rows are extracted repeatedly.
@@ -22,7 +24,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -39,6 +41,7 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span"
     " strike strong sub sup time tt u var wbr img".split()
 )
+VOID = frozenset("img wbr".split())
 #: Block tags that hold no others or whose end may be left out; they never decide what a text belongs to.
 LOOSE = frozenset("p br hr li dt dd tr td th thead tbody tfoot option h1 h2 h3 h4 h5 h6 meta link input base col".split())
 ARTICLE = frozenset("article main".split())
@@ -59,13 +62,18 @@ ASIDE_NAMES = frozenset(
     " site-footer site-header site-nav site-navigation social-links social-share widget-area".split()
 )
 WHOLE_PAGE = frozenset("html body".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 dt th".split())
 LISTS = frozenset("ul ol".split())
-#: Longest run of tokens that folds into a repeated group.
+#: Longest run of tokens that folds into a repeated group, unless it is a block of its own. Those fold at any length.
 LONGEST_GROUP = 12
+#: Tokens that are aligned at a time where two pages differ. Longer stretches are cut in proportion.
+ALIGNED = 1_000
 #: Columns of a wrapper: its tokens, and what is known of each.
 WRAPPER = ("shape", "low", "high", "pages")
-#: First step of merging a host's shapes: groups per host.
-MERGE_GROUPS = 16
+#: Fewest different pages that show what a host's template is. Two may share most of their article.
+TEMPLATE_PAGES = 5
+#: Shapes or wrappers of a host that one step merges.
+MERGED_SHAPES = 32
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -88,6 +96,7 @@ class Page:
     aside: set[int] = field(default_factory=set)
     article: set[int] = field(default_factory=set)
     links: set[int] = field(default_factory=set)
+    headings: set[int] = field(default_factory=set)
 
 
 @dataclass(eq=False)
@@ -105,10 +114,16 @@ class Block:
     list: Block | None = None  # the innermost around or at it
 
 
+def _names(attributes: str) -> tuple[str, set[str]]:
+    """A tag's names as the end of its token, and each without a number at its end."""
+    names = [w for found in _NAMES.findall(attributes) for w in "".join(found).lower().split()] if "=" in attributes else []
+    token = "".join(f".{name}" for name in sorted(re.sub(r"\d+", "0", name) for name in names))
+    return token, {re.sub(r"-?\d+$", "", name.replace("_", "-")) for name in names}
+
+
 def _open(tag: str, attributes: str, parent: Block) -> tuple[str, Block]:
     """Token of an opened block, and the block."""
-    names = [w for found in _NAMES.findall(attributes) for w in "".join(found).lower().split()] if "=" in attributes else []
-    whole = {re.sub(r"-?\d+$", "", name.replace("_", "-")) for name in names}
+    names, whole = _names(attributes)
     # A header inside the article is the article's own.
     own_header = tag == "header" and parent.in_article
     aside = parent.aside or tag in ASIDE or (tag == "header" and not own_header)
@@ -118,7 +133,7 @@ def _open(tag: str, attributes: str, parent: Block) -> tuple[str, Block]:
     never = tag in WHOLE_PAGE or tag == "main" or own_header or (tag == "article" and not parent.in_article)
     block = Block(tag, parent, aside, parent.in_article or article, article, named_aside, named_aside and not never)
     block.list = block if tag in LISTS else parent.list
-    return ".".join([f"<{tag}>", *sorted(re.sub(r"\d+", "0", name) for name in names)]), block
+    return f"<{tag}>{names}", block
 
 
 def _left_out(blocks: list[Block], texts: list[tuple[Block, str]]) -> set[Block]:
@@ -147,6 +162,8 @@ def read_page(source: str | None) -> Page:
     stands: dict[int, Block] = {}
     pieces: list[str] = []
     linked = in_link = 0
+    loose, left_out = "", False  # the last tag of no block of its own, and whether its names leave its text out
+    skipped: list[str] = []  # open tags within a text whose names leave out what they hold
 
     def close_text() -> None:
         nonlocal linked
@@ -156,6 +173,10 @@ def read_page(source: str | None) -> Page:
             page.tokens.append(_TEXT)
             page.texts[at] = text
             stands[at] = open_blocks[-1]
+            if left_out:
+                page.aside.add(at)
+            if loose in HEADINGS:
+                page.headings.add(at)
             if linked >= 0.8 * sum(len(p.strip()) for p in pieces):
                 page.links.add(at)
         pieces.clear()
@@ -164,35 +185,46 @@ def read_page(source: str | None) -> Page:
     at = 0
     source = source or ""
     for found in _MARKUP.finditer(source):
-        if found.start() > at:
+        if found.start() > at and not skipped:
             pieces.append(source[at : found.start()])
             linked += len(pieces[-1].strip()) if in_link else 0
         at = found.end()
         tag = (found[3] or "").lower()
         if tag == "a":
             in_link = not found[2]
-        if not tag or tag in INLINE:
+        if not tag:
+            continue
+        if tag in INLINE:
+            if found[2]:
+                if skipped and skipped[-1] == tag:
+                    skipped.pop()
+            elif skipped or ("=" in (found[4] or "") and _names(found[4])[1] & ASIDE_NAMES):
+                skipped += [tag] if tag not in VOID else []
             continue
         close_text()
+        skipped.clear()
+        loose, left_out = "", False
         if found[2]:
             page.tokens.append(f"</{tag}>")
             depth = next((i for i in range(len(open_blocks) - 1, 0, -1) if open_blocks[i].tag == tag), None)
             if depth is not None:
                 del open_blocks[depth:]
         elif tag in LOOSE:
-            page.tokens.append(f"<{tag}>")
+            names, whole = _names(found[4] or "")
+            page.tokens.append(f"<{tag}>{names}")
+            loose, left_out = tag, bool(whole & ASIDE_NAMES)
         else:
             token, block = _open(tag, found[4] or "", open_blocks[-1])
             page.tokens.append(token)
             if not (found[4] or "").endswith("/"):
                 open_blocks.append(block)
                 blocks.append(block)
-    if at < len(source):
+    if at < len(source) and not skipped:
         pieces.append(source[at:])
     close_text()
     texts = [(block, page.texts[at]) for at, block in stands.items() if not block.aside]
     out = _left_out(blocks, texts) if any(b.marked for b in blocks) else set()
-    page.aside = {at for at, block in stands.items() if block.aside or block in out}
+    page.aside |= {at for at, block in stands.items() if block.aside or block in out}
     page.article = {at for at, block in stands.items() if block.in_article}
     more_than_links = {block.list for at, block in stands.items() if at not in page.links}
     page.links = {at for at in page.links if stands[at].list and stands[at].list not in more_than_links}
@@ -218,10 +250,20 @@ def fold(tokens: list[str]) -> tuple[list[Node], list[int]]:
     """Fold neighbouring repeats; also the place of each token in the folded shape."""
     shape: list[Node] = []
     kept: list[list[int]] = []
+    starts: list[tuple[str, int]] = []  # where the open blocks start
     for at, token in enumerate(tokens):
         shape.append(Node(token))
         kept.append([at])
-        for size in range(1, min(LONGEST_GROUP, len(shape) // 2) + 1):
+        sizes = list(range(1, min(LONGEST_GROUP, len(shape) // 2) + 1))
+        tag = token.strip("<").partition(">")[0]
+        if token.startswith("</"):
+            while starts and starts[-1][0] != tag[1:]:
+                starts.pop()
+            if starts and LONGEST_GROUP < (size := len(shape) - starts.pop()[1]) <= len(shape) // 2:
+                sizes.append(size)
+        elif token != _TEXT and tag not in LOOSE:
+            starts.append((tag, len(shape) - 1))
+        for size in sizes:
             if all(shape[-i].token == shape[-i - size].token for i in range(1, size + 1)):
                 for i in range(size, 0, -1):
                     shape[-i - size].repeated = True
@@ -235,12 +277,25 @@ def fold(tokens: list[str]) -> tuple[list[Node], list[int]]:
     return shape, where
 
 
+def _steps(a: list[str], b: list[str]) -> Iterator[tuple[bool, int, int, int, int]]:
+    """How two token streams align: stretches of each, and whether they are equal. Time is linear in their length."""
+    start = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    end = next((i for i, (x, y) in enumerate(zip(reversed(a[start:]), reversed(b[start:]))) if x != y), min(len(a), len(b)) - start)
+    yield True, 0, start, 0, start
+    rest_a, rest_b = len(a) - start - end, len(b) - start - end
+    parts = max(1, -(-max(rest_a, rest_b) // ALIGNED))
+    for part in range(parts):
+        (a_at, a_to), (b_at, b_to) = ((start + rest * part // parts, start + rest * (part + 1) // parts) for rest in (rest_a, rest_b))
+        for kind, *at in SequenceMatcher(None, a[a_at:a_to], b[b_at:b_to], autojunk=False).get_opcodes():
+            yield kind == "equal", a_at + at[0], a_at + at[1], b_at + at[2], b_at + at[3]
+    yield True, len(a) - end, len(a), len(b) - end, len(b)
+
+
 def merge(wrapper: list[Node], other: list[Node]) -> list[Node]:
     """The wrapper that fits what either of the two fits."""
     result: list[Node] = []
-    steps = SequenceMatcher(None, [n.token for n in wrapper], [n.token for n in other], autojunk=False).get_opcodes()
-    for kind, a, a_end, b, b_end in steps:
-        if kind == "equal":
+    for equal, a, a_end, b, b_end in _steps([n.token for n in wrapper], [n.token for n in other]):
+        if equal:
             for x, y in zip(wrapper[a:a_end], other[b:b_end]):
                 low, high, pages = min(x.low, y.low), max(x.high, y.high), x.pages + y.pages
                 result.append(Node(x.token, x.repeated or y.repeated, x.optional or y.optional, low, high, pages))
@@ -296,8 +351,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays(kinds, names=["shape", "texts", "whole"])
 
     outlined = pages.select("host", outline(F.col("html")).alias("o"))
-    part = F.pmod(F.xxhash64("shape"), F.lit(MERGE_GROUPS)).alias("part")
-    shapes = (
+    wrappers = (
         outlined.select("host", "o.shape", "o.texts", "o.whole")
         .distinct()  # copies of a page say nothing about what pages share
         # An inner explode would filter on the outlines first, and so compute them twice.
@@ -307,10 +361,18 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         .agg(F.min("text").alias("low"), F.max("text").alias("high"), F.count("*").alias("pages"))
         .groupBy("host", "shape")
         .agg(F.sort_array(F.collect_list(F.struct("place", "low", "high", "pages"))).alias("places"))
-        .select("host", part, "shape", "places.low", "places.high", "places.pages")
+        .select("host", F.lit(0).cast("bigint").alias("part"), "shape", "places.low", "places.high", "places.pages")
     )
-    parts = shapes.groupBy("host", "part").applyInArrow(_merge_shapes, shapes.schema)
-    return parts.groupBy("host").applyInArrow(_merge_shapes, shapes.schema).drop("part")
+    while True:
+        wrappers = stage(wrappers, "wrappers")
+        groups = wrappers.groupBy("host").agg(F.count("*").alias("shapes"))
+        most = groups.agg(F.max("shapes")).first()[0] or 0
+        if most <= 1:
+            return wrappers.drop("part")
+        # One row per host.
+        number = F.ceil(F.col("shapes") / MERGED_SHAPES)
+        dealt = wrappers.join(groups, "host").withColumn("part", F.pmod(F.xxhash64("shape"), number))
+        wrappers = dealt.select(wrappers.columns).groupBy("host", "part").applyInArrow(_merge_shapes, wrappers.schema)
 
 
 class Wrapper:
@@ -320,18 +382,18 @@ class Wrapper:
         self._nodes = _nodes(shape, low, high, pages)
         self._tokens = [n.token for n in self._nodes]
         self._varies = any(n.token == _TEXT and n.low != n.high for n in self._nodes)
+        self._most = max(TEMPLATE_PAGES, max(pages, default=0) // 2 + 1)
         self._known: dict[str, list[bool]] = {}
 
     def template_places(self, shape: list[Node]) -> list[bool]:
-        """For each place of a page's shape, whether several pages of the host have a text there, always the same."""
+        """For each place of a page's shape, whether most pages of the host have a text there, always the same."""
         key = "\n".join(n.token for n in shape)
         if key not in self._known:
             fixed = [False] * len(shape)
-            matcher = SequenceMatcher(None, self._tokens, [n.token for n in shape], autojunk=False)
-            for a, b, size in matcher.get_matching_blocks() if self._varies else ():
-                for i in range(size):
+            for equal, a, a_end, b, _ in _steps(self._tokens, [n.token for n in shape]) if self._varies else ():
+                for i in range(a_end - a if equal else 0):
                     node = self._nodes[a + i]
-                    fixed[b + i] = node.token == _TEXT and node.low == node.high > 0 and node.pages > 1
+                    fixed[b + i] = node.token == _TEXT and node.low == node.high > 0 and node.pages >= self._most
             if len(self._known) > 1_000:
                 self._known.clear()
             self._known[key] = fixed
@@ -346,12 +408,18 @@ def _wrapper(shape: str, low: tuple[int, ...], high: tuple[int, ...], pages: tup
 def main_text(source: str | None, wrapper: Wrapper | None) -> str:
     """The article of a page: its blocks, joined by one blank."""
     page = read_page(source)
-    kept = [at for at in page.texts if at not in page.aside]
-    if any(at in page.article for at in kept):
-        return " ".join(page.texts[at] for at in kept if at in page.article)
     shape, where = fold(page.tokens)
     template = wrapper.template_places(shape) if wrapper else [False] * len(shape)
-    return " ".join(page.texts[at] for at in kept if not template[where[at]] and at not in page.links)
+    slots = {at for at in page.texts if at not in page.aside and not template[where[at]]}
+    in_article = slots & page.article
+    kept = in_article or slots - page.links
+    headed = False
+    for at in sorted(page.texts, reverse=True):
+        if at not in page.headings:
+            headed = at in kept
+        elif headed and at not in page.aside and (at in page.article or not in_article):
+            kept.add(at)
+    return " ".join(page.texts[at] for at in sorted(kept))
 
 
 def host_of(url: Column) -> Column:
@@ -361,7 +429,7 @@ def host_of(url: Column) -> Column:
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``pages`` with the main text of each as ``text``, in place of a column of that name."""
     hosts = host_of(F.col(url_col))
-    wrappers = stage(infer_wrappers(pages.select(hosts.alias("host"), F.col(html_col).alias("html"))), "wrappers")
+    wrappers = infer_wrappers(pages.select(hosts.alias("host"), F.col(html_col).alias("html")))
     wrappers = wrappers.select(*[F.col(name).alias(f"_{name}") for name in wrappers.columns])
 
     @F.arrow_udf("string")
