@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.llm.tables import stage
+from claimsieve.llm.tables import stage, unused_prefix
 
 #: Tags that do not end a block of text.
 INLINE = frozenset(
@@ -430,7 +430,8 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     """``pages`` with the main text of each as ``text``, in place of a column of that name."""
     hosts = host_of(F.col(url_col))
     wrappers = infer_wrappers(pages.select(hosts.alias("host"), F.col(html_col).alias("html")))
-    wrappers = wrappers.select(*[F.col(name).alias(f"_{name}") for name in wrappers.columns])
+    own = unused_prefix(pages)
+    wrappers = wrappers.toDF(*[f"{own}{name}" for name in wrappers.columns])
 
     @F.arrow_udf("string")
     def extract(sources: pa.Array, shapes: pa.Array, lows: pa.Array, highs: pa.Array, counts: pa.Array) -> pa.Array:
@@ -440,6 +441,6 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
             pa.string(),
         )
 
-    text = extract(F.col(html_col), *[F.col(f"_{name}") for name in WRAPPER])
+    text = extract(F.col(html_col), *[F.col(f"{own}{name}") for name in WRAPPER])
     columns = [c for c in pages.columns if c != "text"]
-    return pages.join(wrappers, hosts == F.col("_host"), "left").select(*columns, text.alias("text"))
+    return pages.join(wrappers, hosts == F.col(f"{own}host"), "left").select(*columns, text.alias("text"))

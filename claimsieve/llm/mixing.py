@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsieve.llm.tables import stage
+from claimsieve.llm.tables import stage, unused_prefix
 
 WEIGHTS = (5.0, 2.0, 1.0)
 #: No source may fill more of the mix than this many times its own size.
@@ -163,14 +163,12 @@ def copy_counts(
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, with the columns of ``docs``."""
-    taken = (
-        copy_counts(docs, id_col, text_col, source_col)
-        .where("copies > 0")
-        .select(F.col("id").alias("_id"), F.col("source").alias("_source"), F.col("copies").alias("_copies"))
-    )
-    same = docs[id_col].eqNullSafe(taken["_id"]) & docs[source_col].eqNullSafe(taken["_source"])
+    own = unused_prefix(docs)
+    taken = copy_counts(docs, id_col, text_col, source_col).where("copies > 0").select("id", "source", "copies")
+    taken = taken.toDF(*[f"{own}{name}" for name in taken.columns])
+    same = docs[id_col].eqNullSafe(taken[f"{own}id"]) & docs[source_col].eqNullSafe(taken[f"{own}source"])
     return (
         docs.join(taken.hint("shuffle_hash"), same)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        .withColumn(f"{own}copy", F.explode(F.sequence(F.lit(1), F.col(f"{own}copies"))))
         .select(*docs.columns)
     )

@@ -22,6 +22,14 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_prefix(df: DataFrame) -> str:
+    """A start of column names that no column of ``df`` has, for columns that are joined to it for a while."""
+    prefix = "_"
+    while any(name.startswith(prefix) for name in df.columns):
+        prefix += "_"
+    return prefix
+
+
 #: Rows that Spark hands to a Python worker at a time. Texts are long, so its default of 10,000 is too many.
 BATCH_ROWS = 1_000
 _BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
