@@ -8,7 +8,7 @@ so it stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.schemas import AMOUNT, LARGEST_AMOUNT, MONEY
@@ -89,3 +89,23 @@ def is_strict_date(c: Column | str) -> Column:
     """True when the text is exactly dd-MM-yyyy and names a real date."""
     x = _col(c)
     return F.coalesce(x.rlike(STRICT_DATE_PATTERN) & F.try_to_date(x, "dd-MM-yyyy").isNotNull(), F.lit(False))
+
+
+# The same readers for SQL text. ``tests/test_rule_trial.py`` holds both forms against each other.
+SQL_READERS = {
+    "wire_number(text STRING)": rf"""RETURNS DECIMAL(28,4) RETURN
+      WITH read AS (SELECT regexp_extract(regexp_replace(text, r'^\s+|\s+$', ''), r'{NUMBER_PATTERN}', 0) AS found)
+      SELECT CASE
+        WHEN found = '' THEN NULL
+        WHEN try_cast(found AS DOUBLE) >= {LARGEST_AMOUNT} THEN CAST({LARGEST_AMOUNT} AS DECIMAL(28,4))
+        WHEN try_cast(found AS DOUBLE) <= -{LARGEST_AMOUNT} THEN CAST(-{LARGEST_AMOUNT} AS DECIMAL(28,4))
+        ELSE try_cast(found AS DECIMAL(28,4)) END FROM read""",
+    "wire_date(text STRING)": rf"""RETURNS DATE RETURN
+      try_to_date(nullif(regexp_extract(text, r'{LEADING_DATE_PATTERN}', 1), ''), 'd-M-yyyy')""",
+}
+
+
+def register_sql_readers(spark: SparkSession) -> None:
+    """Offer ``wire_number(text)`` and ``wire_date(text)`` to the session's SQL, as built-in expressions."""
+    for signature, body in SQL_READERS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} {body}")
