@@ -70,7 +70,7 @@ def candidate_discharges(claims: DataFrame, lo: int, hi: int) -> DataFrame:
 
 def with_windowed_readmission(claims: DataFrame, history: DataFrame, keys: list[str], lo: int, hi: int,
                               exemption_ok_codes: tuple[str, ...]) -> DataFrame:
-    """``claims`` plus same_hospital and cross_hospital for a gap of lo..hi days.
+    """``claims`` plus same_hospital and cross_hospital for a gap of lo..hi days, and readmitted_after, the shortest such gap.
 
     ``claims`` holds one row per unit (``keys``) with claim_id, patient_id,
     hospital_id, diagnosis_code, exemption_code and admit_date. A stay under
@@ -102,6 +102,7 @@ def with_windowed_readmission(claims: DataFrame, history: DataFrame, keys: list[
     return joined.groupBy(*keys, *carried).agg(
         F.bool_or(F.coalesce(same, F.lit(False))).alias("same_hospital"),
         F.bool_or(F.coalesce(cross, F.lit(False))).alias("cross_hospital"),
+        F.min(F.when(same | cross, F.col("_gap"))).alias("readmitted_after"),
     )
 
 

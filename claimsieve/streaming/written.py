@@ -24,12 +24,26 @@ from claimsieve.sources.messages import header_json, parse_messages, quarantine_
 UNIT = ("batch_start",)
 
 
-def _store(rows: DataFrame, batch_id: int, path: str, *partitions: str) -> DataFrame:
-    """Replace a micro-batch's partition of a table and return the table, up to this batch."""
-    numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "batch_id", *partitions).parquet(path)
-    return rows.sparkSession.read.schema(numbered.schema).parquet(path).where(F.col("batch_id") <= batch_id)
+def _keep(messages: DataFrame, batch_id: int, path: str) -> DataFrame | None:
+    """Store a micro-batch's messages and return all stored so far that arrived on the same days.
+
+    Days come first in the folders, so the batches of other days are not even
+    listed. None if no message tells when it arrived.
+    """
+    numbered = messages.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrival_day", "batch_id").parquet(path)
+    days = [row.arrival_day for row in messages.select("arrival_day").distinct().collect() if row.arrival_day]
+    if not days:
+        return None
+    reader = messages.sparkSession.read.schema(numbered.schema).option("basePath", path)
+    return reader.parquet(*[f"{path}/arrival_day={day}" for day in days]).where(F.col("batch_id") <= batch_id)
+
+
+def _store(rows: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Replace a micro-batch's part of a table and return that part."""
+    own = f"{path}/batch_id={batch_id}"
+    rows.write.mode("overwrite").parquet(own)
+    return rows.sparkSession.read.schema(rows.schema).parquet(own)
 
 
 def audit_intervals(batch: DataFrame, batch_id: int, history: DataFrame, settlements: DataFrame, target: str,
@@ -38,12 +52,14 @@ def audit_intervals(batch: DataFrame, batch_id: int, history: DataFrame, settlem
     if batch.isEmpty():
         return
     spark = batch.sparkSession
-    own = F.col("batch_id") == batch_id
     arrived = batch.withColumn("batch_start", batch_start(F.col("arrival_time"))).withColumn(
         "arrival_day", F.to_date("batch_start"))
-    stored = _store(arrived, batch_id, f"{target}/messages", "arrival_day")
+    kept = _keep(arrived, batch_id, f"{target}/messages")
+    if kept is None:
+        return
     interval = ["arrival_day", *UNIT]
-    messages = stored.join(stored.where(own).select(*interval).distinct(), interval, "left_semi").drop("batch_id")
+    touched = kept.where(F.col("batch_id") == batch_id).select(*interval).distinct()
+    messages = kept.join(touched, interval, "left_semi").drop("batch_id")
     _store(messages.groupBy(*UNIT).agg(F.count(F.lit(1)).alias("messages")), batch_id, f"{target}/batch_counts")
     parsed = parse_messages(messages, ["d504_14"], [])
     _store(quarantine_rows(parsed), batch_id, f"{target}/quarantine")
@@ -52,8 +68,8 @@ def audit_intervals(batch: DataFrame, batch_id: int, history: DataFrame, settlem
     verdicts = written_claim_facts(messages, history, settlements, policy, UNIT).select(*keys, "verdict")
     headers = parsed.where("usable").select(
         *keys, F.col("header.d504_14").alias("hospital_id"), header_json(F.col("value")).alias("record"))
-    audited = _store(headers.join(verdicts, keys), batch_id, f"{target}/audited").where(own)
-    sent = audited.select(*keys, "hospital_id", "verdict", "batch_id").distinct()
+    audited = _store(headers.join(verdicts, keys), batch_id, f"{target}/audited")
+    sent = audited.select(*keys, "hospital_id", "verdict").distinct()
     records = verdict_records(sent).withColumn("batch_id", F.lit(batch_id).cast("long"))
     deliver_verdicts(spark, records, f"{target}/verdicts", kafka_servers, extra_partitions=["batch_id"])
     write_archive(archive_rows(audited, batch_id), f"{target}/archive")
