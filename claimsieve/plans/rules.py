@@ -15,6 +15,7 @@ from claimsieve.operators.primary import claim_amount_totals
 from claimsieve.operators.readmission import latest_discharge_profile
 from claimsieve.operators.readmission import readmission_pairs as _readmission_pairs
 from claimsieve.operators.typing import typed_headers
+from claimsieve.plans.audit_corrected import AUDIT_HEADER_FIELDS
 from claimsieve.plans.audit_written import parse_headers, readmission_columns, written_claim_facts
 from claimsieve.policy import AS_WRITTEN, CORRECTED, AuditPolicy
 from claimsieve.sources.messages import CLAIM_ID_ONLY, latest_envelopes, line_rows, parse_messages
@@ -121,7 +122,7 @@ def secondary_flagged_claims(messages: DataFrame, history: DataFrame, settlement
 
 def readmission_pairs(messages: DataFrame, history: DataFrame, policy: AuditPolicy = CORRECTED) -> DataFrame:
     """Each corrected-policy readmission claim paired with each stay that makes it one."""
-    env = latest_envelopes(parse_messages(messages, **CLAIM_ID_ONLY))
+    env = latest_envelopes(parse_messages(messages, **CLAIM_ID_ONLY), header_fields=AUDIT_HEADER_FIELDS, line_fields=["d505_01"])
     claims = typed_headers(env.withColumn("usable", F.lit(True)))
     lo = policy.min_gap_days if policy.min_gap_days is not None else 0
     return _readmission_pairs(claims, history, lo, policy.readmission_days, policy.exemption_ok_codes)
