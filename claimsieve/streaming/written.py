@@ -12,7 +12,7 @@ after a failure leaves the same output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.plans.audit_written import written_claim_facts
@@ -25,18 +25,21 @@ UNIT = ("batch_start",)
 
 
 def _keep(messages: DataFrame, batch_id: int, path: str) -> DataFrame | None:
-    """Store a micro-batch's messages and return all stored so far that arrived on the same days.
+    """Store a micro-batch's messages and return those of earlier ones that arrived on the same days.
 
     Days come first in the folders, so the batches of other days are not even
     listed. None if no message tells when it arrived.
     """
     numbered = messages.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrival_day", "batch_id").parquet(path)
-    days = [row.arrival_day for row in messages.select("arrival_day").distinct().collect() if row.arrival_day]
+    # The days are gathered while the messages are written.
+    seen = Observation()
+    numbered.observe(seen, F.collect_set(F.col("arrival_day").cast("string")).alias("days")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("arrival_day", "batch_id").parquet(path)
+    days = seen.get.get("days")
     if not days:
         return None
     reader = messages.sparkSession.read.schema(numbered.schema).option("basePath", path)
-    return reader.parquet(*[f"{path}/arrival_day={day}" for day in days]).where(F.col("batch_id") <= batch_id)
+    return reader.parquet(*[f"{path}/arrival_day={day}" for day in days]).where(F.col("batch_id") < batch_id)
 
 
 def _store(rows: DataFrame, batch_id: int, path: str) -> DataFrame:
@@ -46,20 +49,28 @@ def _store(rows: DataFrame, batch_id: int, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(own)
 
 
+def _with_earlier(arrived: DataFrame, earlier: DataFrame, batch_id: int, target: str) -> DataFrame:
+    """A micro-batch's messages and the ``earlier`` ones of the same intervals."""
+    if earlier.isEmpty():
+        return arrived
+    # Few intervals reach from one micro-batch into the next. They are stored first,
+    # so that Spark knows how few and need not shuffle a day's texts to find their messages.
+    interval = ["arrival_day", *UNIT]
+    continued = earlier.select(*interval).distinct().join(arrived.select(*interval), interval, "left_semi")
+    continued = _store(continued, batch_id, f"{target}/continued")
+    return arrived.unionByName(earlier.drop("batch_id").join(continued, interval, "left_semi"))
+
+
 def audit_intervals(batch: DataFrame, batch_id: int, history: DataFrame, settlements: DataFrame, target: str,
                     policy: AuditPolicy = AS_WRITTEN, kafka_servers: str | None = None) -> None:
     """Audit every 10-second interval that a micro-batch touches and write all outputs under ``target``."""
-    if batch.isEmpty():
-        return
     spark = batch.sparkSession
     arrived = batch.withColumn("batch_start", batch_start(F.col("arrival_time"))).withColumn(
         "arrival_day", F.to_date("batch_start"))
-    kept = _keep(arrived, batch_id, f"{target}/messages")
-    if kept is None:
+    earlier = _keep(arrived, batch_id, f"{target}/messages")
+    if earlier is None:
         return
-    interval = ["arrival_day", *UNIT]
-    touched = kept.where(F.col("batch_id") == batch_id).select(*interval).distinct()
-    messages = kept.join(touched, interval, "left_semi").drop("batch_id")
+    messages = _with_earlier(arrived, earlier, batch_id, target)
     _store(messages.groupBy(*UNIT).agg(F.count(F.lit(1)).alias("messages")), batch_id, f"{target}/batch_counts")
     parsed = parse_messages(messages, ["d504_14"], [])
     _store(quarantine_rows(parsed), batch_id, f"{target}/quarantine")
@@ -77,6 +88,6 @@ def audit_intervals(batch: DataFrame, batch_id: int, history: DataFrame, settlem
 
 def interval_verdicts(spark: SparkSession, target: str) -> DataFrame:
     """``batch_start, claim_id, hospital_id, verdict`` from the latest audit of each interval."""
-    audited = spark.read.parquet(f"{target}/audited").select(*UNIT, "claim_id", "hospital_id", "verdict", "batch_id")
-    latest = audited.groupBy(*UNIT).agg(F.max("batch_id").alias("batch_id"))
-    return audited.join(latest, [*UNIT, "batch_id"], "left_semi").drop("batch_id").distinct()
+    audited = spark.read.parquet(f"{target}/audited")
+    # A later audit of an interval has all claims of the earlier ones.
+    return audited.groupBy(*UNIT, "claim_id", "hospital_id").agg(F.max_by("verdict", "batch_id").alias("verdict"))
